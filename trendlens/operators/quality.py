@@ -49,11 +49,24 @@ def check_range(df: DataFrame, col: str, lo, hi, inclusive: bool = True) -> Data
     return df.where(c.isNotNull() & ~inside)
 
 
-def trend_violations(df: DataFrame) -> DataFrame:
-    """Every violation of the five trend-table assertions, as (check, value, count) rows."""
-    unique = check_unique(df, "ngram").select(
-        F.lit("unique_ngram").alias("check"), F.col("value").cast(StringType()), F.col("count")
-    )
+def trend_violations(df: DataFrame, partition: tuple[str, ...] = ()) -> DataFrame:
+    """Every violation of the five trend-table assertions, as (check, value, count) rows.
+
+    With ``partition`` (for example the run instant of a backfill) uniqueness is
+    checked within each partition.
+    """
+    if partition:
+        unique = (
+            df.where(F.col("ngram").isNotNull())
+            .groupBy(*partition, F.col("ngram").alias("value"))
+            .agg(F.count(F.lit(1)).alias("count"))
+            .where(F.col("count") > 1)
+            .select(F.lit("unique_ngram").alias("check"), F.col("value").cast(StringType()), F.col("count"))
+        )
+    else:
+        unique = check_unique(df, "ngram").select(
+            F.lit("unique_ngram").alias("check"), F.col("value").cast(StringType()), F.col("count")
+        )
     parts = [unique]
     for col in ("ngram", "engagement_score", "normalized_score"):
         parts.append(
@@ -71,9 +84,9 @@ def trend_violations(df: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def assert_trends(df: DataFrame, table: str = "trends", show: int = 20) -> None:
+def assert_trends(df: DataFrame, table: str = "trends", show: int = 20, partition: tuple[str, ...] = ()) -> None:
     """Fail when the table breaks an assertion; only a bounded sample of violations reaches the driver."""
-    violations = trend_violations(df)
+    violations = trend_violations(df, partition)
     sample = violations.limit(show).collect()
     if sample:
         total = violations.count()

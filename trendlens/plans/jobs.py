@@ -14,21 +14,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig, trends_table_name
-from trendlens.functions.runs import AS_OF, Runs, to_utc
-from trendlens.operators import quality, report
+from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
+from trendlens.operators import analytics, quality, report
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
 from trendlens.operators.searches import clean_searches as clean_rows, eligible_searches as eligible_rows, exclude_users, unified_searches as unified_rows
 from trendlens.plans import trends
-from trendlens.sources.store import TableStore, default_store
-from trendlens.sources.tables import Sources, scan_sources
+from trendlens.sources.store import TableStore, default_store, list_children
+from trendlens.sources.tables import EVENT_LOGS, scan_sources, table_path
 
 log = logging.getLogger(__name__)
 
@@ -324,3 +325,207 @@ def ngram_search_counts(spark: SparkSession, source_dir: str, as_of=None, lookba
     occ = explode_ngrams(add_tokens(keys, cfg.minimum_token_length, cfg.stop_words), cfg.ngrams_n)
     counts = occ.groupBy("ngram").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k(counts, k, score="occurrences")
+
+
+# ---------------------------------------------------------------- trend variants over several runs
+
+
+def trend_rank_changes(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Today's ranked top-k against yesterday's (inputs cut at yesterday's instant): new, dropped, kept, rank moves.
+
+    Both runs are built in one job: rows are tagged with each run whose window holds them.
+    """
+    today = resolve_as_of(spark, as_of)
+    yesterday = today - timedelta(hours=24)
+    runs = Runs([Run(today), Run(yesterday, cut=True)])
+    rows = trends.trend_rows(scan_sources(spark, source_dir), runs, cfg)
+    ranked = rank_rows(rows, partition=(AS_OF, "n"))
+    t = ranked.where(F.col(AS_OF) == F.lit(today).cast("timestamp")).select("ngram", F.col("rank").alias("rank_today"))
+    y = ranked.where(F.col(AS_OF) == F.lit(yesterday).cast("timestamp")).select(
+        "ngram", F.col("rank").alias("rank_yesterday")
+    )
+    both = t.join(y, "ngram", "full")
+    status = (
+        F.when(F.col("rank_yesterday").isNull(), "new").when(F.col("rank_today").isNull(), "dropped").otherwise("kept")
+    )
+    return both.select(
+        "ngram",
+        F.col("rank_today").cast("int").alias("rank_today"),
+        F.col("rank_yesterday").cast("int").alias("rank_yesterday"),
+        (F.col("rank_yesterday") - F.col("rank_today")).cast("int").alias("change"),
+        status.alias("status"),
+    )
+
+
+def trends_by_source(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Separate top-k lists for text searches and for image-area searches; conversions from both logs."""
+    src = scan_sources(spark, source_dir)
+    at = resolve_as_of(spark, as_of)
+    text_only = src.replace(search_area_history=src.empty_like("search_area_history"))
+    area_only = src.replace(search_history=src.empty_like("search_history"))
+    parts = [
+        trends.trending_ngrams(text_only, at, cfg).select(F.lit("text").alias("source"), *TREND_COLUMNS),
+        trends.trending_ngrams(area_only, at, cfg).select(F.lit("area").alias("source"), *TREND_COLUMNS),
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+BACKFILL_TABLE = "trends_daily"
+
+
+def trends_backfill_daily(
+    spark: SparkSession,
+    source_dir: str,
+    first=None,
+    last=None,
+    cfg: TrendConfig = TrendConfig(),
+    days_per_job: int = 7,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Daily trend tables for every midnight from ``first`` to ``last``, one stored partition per day.
+
+    Days are built ``days_per_job`` at a time in one Spark job each (rows tagged with
+    the days whose window holds them). Each job overwrites only its own day
+    partitions, so re-running a day replaces just that day, and a stopped backfill
+    resumes with the days not yet written. Assertions run per day.
+    """
+    last_d = to_utc(last).date() if last is not None else resolve_as_of(spark).date()
+    first_d = to_utc(first).date() if first is not None else last_d - timedelta(days=6)
+    root = store_root or f"{default_store(spark).root}/{BACKFILL_TABLE}_{cfg.ngrams_n}grams_{cfg.lookback_hours}h_top{cfg.top_k}"
+    done = {c.split("=", 1)[1] for c in list_children(spark, root) if c.startswith("day=")}
+    days = [first_d + timedelta(days=i) for i in range((last_d - first_d).days + 1)]
+    todo = [d for d in days if d.isoformat() not in done]
+    src = scan_sources(spark, source_dir)
+    for start in range(0, len(todo), max(1, days_per_job)):
+        chunk = todo[start : start + days_per_job]
+        # Contiguous runs keep the per-row fan-out bounded; gaps split a chunk.
+        for block in _contiguous(chunk):
+            rows = trends.trend_rows(src, DailyRuns(block[0], block[-1]), cfg)
+            out = rows.drop("n").withColumn("day", F.date_format(F.col(AS_OF), "yyyy-MM-dd"))
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day")
+                .parquet(root)
+            )
+    stored = spark.read.parquet(root).where(F.col("day").between(first_d.isoformat(), last_d.isoformat()))
+    quality.assert_trends(stored, BACKFILL_TABLE, partition=("day",))
+    return stored.select(F.col(AS_OF).cast("timestamp").alias(AS_OF), *TREND_COLUMNS)
+
+
+def _contiguous(days: list) -> list[list]:
+    blocks: list[list] = []
+    for d in days:
+        if blocks and (d - blocks[-1][-1]).days == 1:
+            blocks[-1].append(d)
+        else:
+            blocks.append([d])
+    return blocks
+
+
+# ---------------------------------------------------------------- log analyses
+
+
+def _credited(spark, source_dir, as_of, cfg) -> DataFrame:
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    return trends.credited_search_rows(scan_sources(spark, source_dir), runs, cfg)
+
+
+def daily_search_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC day after exclusions: search and area rows, searchers, clicks, saves and their accounts."""
+    return analytics.daily_search_funnel(scan_sources(spark, source_dir))
+
+
+def user_search_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Search sessions per user: runs of searches with gaps of at most thirty minutes."""
+    return analytics.user_search_sessions(scan_sources(spark, source_dir), gap_minutes)
+
+
+def attribution_delays(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Exact p50 / p90 / p99 of the delay from search to credited first click, per search type."""
+    return analytics.attribution_delays(_credited(spark, source_dir, as_of, cfg))
+
+
+def item_conversion_leaders(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """The fifty items searches most often led to, by credited clicks and saves."""
+    return analytics.item_conversion_leaders(_credited(spark, source_dir, as_of, cfg))
+
+
+def token_vocabulary(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Every clean token of the window's keys with its occurrences, keys and users."""
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    return analytics.token_vocabulary(trends.tokenized_keys(scan_sources(spark, source_dir), runs, cfg))
+
+
+def ngram_conversion_rates(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Share of each n-gram's occurrences whose search key converted."""
+    return analytics.ngram_conversion_rates(_occurrences(spark, source_dir, as_of, cfg))
+
+
+def stop_word_usage(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Raw-token occurrences and keys of each stop word in the window's search keys."""
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    return analytics.stop_word_usage(trends.attributed_keys(scan_sources(spark, source_dir), runs, cfg), cfg.stop_words)
+
+
+def non_ascii_queries(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Normalized texts with letters outside a to z, their searches and the tokens that survive."""
+    rows = clean_searches(spark, source_dir, as_of, cfg.lookback_hours)
+    return analytics.non_ascii_queries(rows, cfg.minimum_token_length, cfg.stop_words)
+
+
+def _all_clean_rows(spark, source_dir) -> DataFrame:
+    src = scan_sources(spark, source_dir)
+    eligible = exclude_users(unified_rows(src).where(F.col("user_id").isNotNull()), src.excluded_user_ids)
+    return clean_rows(eligible)
+
+
+def ngram_daily_stats(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Per UTC day and bigram, over the whole log: occurrences over that day's keys and distinct searchers."""
+    return analytics.ngram_daily_stats(_all_clean_rows(spark, source_dir), cfg.ngrams_n, cfg.minimum_token_length, cfg.stop_words)
+
+
+def emerging_ngrams(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Bigrams whose last-day count rose most against the previous week's daily average."""
+    return analytics.emerging_ngrams(
+        _all_clean_rows(spark, source_dir), resolve_as_of(spark, as_of), cfg.ngrams_n, cfg.minimum_token_length, cfg.stop_words
+    )
+
+
+def top_searchers(spark: SparkSession, source_dir: str, as_of=None, lookback_hours: int = 24) -> DataFrame:
+    """The twenty non-excluded accounts with the most search rows in the window."""
+    return analytics.top_searchers(eligible_searches(spark, source_dir, as_of, lookback_hours))
+
+
+def excluded_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each listed account in each log, over all time."""
+    return analytics.excluded_user_activity(scan_sources(spark, source_dir))
+
+
+def search_filter_audit(spark: SparkSession, source_dir: str, as_of=None, lookback_hours: int = 24) -> DataFrame:
+    """Window rows of each search log by the cleaning rule that drops them, or kept."""
+    return analytics.search_filter_audit(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), lookback_hours)
+
+
+def keys_in_both_logs(spark: SparkSession, source_dir: str, as_of=None, lookback_hours: int = 24) -> DataFrame:
+    """Search keys with rows in both search logs within the window."""
+    return analytics.keys_in_both_logs(clean_searches(spark, source_dir, as_of, lookback_hours))
+
+
+def search_log_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact duplicate row groups in each log."""
+    return analytics.search_log_duplicates(scan_sources(spark, source_dir))
+
+
+def orphan_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily conversions that no earlier search of the same user and item explains."""
+    return analytics.orphan_conversions(scan_sources(spark, source_dir))
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, NULL and distinct counts with min and max of every column of the five tables."""
+    parts = [
+        quality.profile_table(spark.read.parquet(table_path(source_dir, name)), name)
+        for name in (*EVENT_LOGS, "excluded_user_ids")
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -52,3 +52,12 @@ def render_sql(name: str, as_of: datetime | str, cfg: TrendConfig = TrendConfig(
 
 def available() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))
+
+
+def render_trends_multi_n(as_of: datetime | str, cfg: TrendConfig = TrendConfig(), ns=(1, 2, 3)) -> str:
+    """The trend statement once per phrase length, each tagged with its n."""
+    parts = [
+        f"SELECT CAST({n} AS INTEGER) AS n, * FROM ({render_sql('trending_ngrams', as_of, cfg.with_(ngrams_n=n))}) t{n}"
+        for n in ns
+    ]
+    return "\nUNION ALL\n".join(parts)
