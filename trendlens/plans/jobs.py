@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
-from trendlens.operators import analytics, quality, report
+from trendlens.functions.text import tokenize
+from trendlens.operators import analytics, approx, graph, learn, quality, report
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
@@ -529,3 +530,102 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         for name in (*EVENT_LOGS, "excluded_user_ids")
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_converting_users(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Distinct converting users per n-gram from HyperLogLog sketches (exact zeros stay 0)."""
+    return approx.approx_converting_users(_occurrences(spark, source_dir, as_of, cfg))
+
+
+def approx_top_ngrams(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig(), k: int = 50) -> DataFrame:
+    """Heavy-hitter n-grams by occurrences in one pass, each estimate within N / 2001 of the exact count."""
+    return approx.heavy_hitters(_occurrences(spark, source_dir, as_of, cfg).select("ngram"), "ngram", k=k)
+
+
+def approx_delay_quantiles(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Search-to-click delay percentiles per search type from quantile summaries."""
+    credited = _credited(spark, source_dir, as_of, cfg).where(F.col("clicked"))
+    delays = credited.select("is_image_area", analytics.seconds_between(F.col("first_click_at"), F.col("created_at")).alias("delay"))
+    return approx.approx_delay_quantiles(delays)
+
+
+def approx_daily_searchers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct searchers per UTC day after the funnel's rules."""
+    rows = analytics.funnel_rows(scan_sources(spark, source_dir)).where(
+        F.col("source").isin("search_history", "search_area_history")
+    )
+    return approx.approx_daily_searchers(rows)
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def ngram_cooccurrence_components(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Families of n-grams linked by sharing a search key: component (smallest n-gram) and size."""
+    occ = _occurrences(spark, source_dir, as_of, cfg)
+    comp = graph.bipartite_components(occ.select(F.col("ngram").alias("left"), F.col("id").alias("right")))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("left").alias("ngram"), "component", "size")
+
+
+def user_item_components(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Groups of users and items linked by first clicks and saves: smallest user, users and items per group."""
+    src = scan_sources(spark, source_dir)
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    edges = [
+        first_conversion(src.log(name), src.excluded_user_ids, runs, cfg.attribution_lookback_hours)
+        for name in ("click_out", "saved")
+    ]
+    e = edges[0].unionByName(edges[1]).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    comp = graph.bipartite_components(e.select(F.col("user_id").alias("left"), F.col("item_id").alias("right")))
+    items = e.select(F.col("user_id").alias("left"), "item_id").join(comp, "left").groupBy("component").agg(
+        F.count_distinct("item_id").alias("items")
+    )
+    users = comp.groupBy("component").agg(F.count(F.lit(1)).alias("users"))
+    return comp.join(users, "component").join(items, "component").select(
+        F.col("left").alias("user_id"), "component", "users", "items"
+    )
+
+
+def ngram_pagerank(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """PageRank of n-grams in the graph of n-grams that follow each other within a search key."""
+    occ = _occurrences(spark, source_dir, as_of, cfg).select("id", "pos", "ngram")
+    nxt = occ.select("id", (F.col("pos") - 1).alias("pos"), F.col("ngram").alias("dst"))
+    edges = occ.join(nxt, ["id", "pos"]).select(F.col("ngram").alias("src"), "dst", F.lit(1.0).alias("w"))
+    nodes = occ.select(F.col("ngram").alias("node")).distinct()
+    return graph.pagerank(edges, nodes).select(F.col("node").alias("ngram"), "score")
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def conversion_model(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig(lookback_hours=168, attribution_lookback_hours=336)) -> DataFrame:
+    """Logistic model of whether a search key converts, from its tokens and type; every key scored."""
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    return learn.conversion_model(trends.tokenized_keys(scan_sources(spark, source_dir), runs, cfg))
+
+
+def query_embeddings(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Word2Vec vectors of clean tokens learned from the search keys of the whole log."""
+    keys = analytics.collapse_keys(_all_clean_rows(spark, source_dir), [])
+    return learn.token_embeddings(keys.select(tokenize("text", cfg.minimum_token_length, cfg.stop_words).alias("tokens")))
+
+
+def ngram_topic_clusters(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Themes among the trending n-grams from the tokens and users they share."""
+    src = scan_sources(spark, source_dir)
+    runs = Runs.single(resolve_as_of(spark, as_of))
+    keys = trends.tokenized_keys(src, runs, cfg)
+    occ = explode_ngrams(keys.drop("text"), cfg.ngrams_n)
+    top = trends.trending_ngrams(src, resolve_as_of(spark, as_of), cfg)
+    return learn.topic_clusters(top, occ, keys, k=6)
+
+
+def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that behave like listed ones, scored; unlisted look-alikes are proposed for the list."""
+    src = scan_sources(spark, source_dir)
+    feats = learn.account_features(unified_rows(src), src.click_out, src.saved)
+    return learn.bot_classifier(feats, src.excluded_user_ids)
