@@ -62,15 +62,13 @@ def funnel_rows(sources: Sources) -> DataFrame:
     return rows.select(F.to_date("created_at").alias("day"), "source", "user_id")
 
 
-def daily_search_funnel(sources: Sources) -> DataFrame:
-    """Per day: search and area rows, searchers, click and save rows, clickers and savers.
+def funnel_per_user(rows: DataFrame) -> DataFrame:
+    """Rows per log for each (day, user); a heavy user's rows collapse here, map-side, before any shuffle."""
+    return rows.groupBy("day", "user_id").agg(*[F.count_if(F.col("source") == name).alias(name) for name in EVENT_LOGS])
 
-    First aggregated per (day, user), which collapses a heavy user's rows before the
-    shuffle; then per day, where each distinct count is a count of user rows.
-    """
-    per_user = funnel_rows(sources).groupBy("day", "user_id").agg(
-        *[F.count_if(F.col("source") == name).alias(name) for name in EVENT_LOGS]
-    )
+
+def funnel_by_day(per_user: DataFrame) -> DataFrame:
+    """Day totals from per-(day, user) counts; each distinct-account count is a count of user rows."""
     known = F.col("user_id").isNotNull()
     return (
         per_user.groupBy("day")
@@ -90,6 +88,11 @@ def daily_search_funnel(sources: Sources) -> DataFrame:
     )
 
 
+def daily_search_funnel(sources: Sources) -> DataFrame:
+    """Per day: search and area rows, searchers, click and save rows, clickers and savers."""
+    return funnel_by_day(funnel_per_user(funnel_rows(sources)))
+
+
 # ---------------------------------------------------------------- sessions
 
 

@@ -629,3 +629,28 @@ def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     src = scan_sources(spark, source_dir)
     feats = learn.account_features(unified_rows(src), src.click_out, src.saved)
     return learn.bot_classifier(feats, src.excluded_user_ids)
+
+
+# ---------------------------------------------------------------- streams
+
+from trendlens.streaming.jobs import (  # noqa: E402
+    stream_clean_search_sink,
+    stream_daily_funnel,
+    stream_first_conversions,
+    stream_hourly_ngram_counts,
+    stream_latest_event_times,
+    stream_ngram_counts,
+    stream_search_sessions,
+    stream_trending_ngrams,
+)
+
+STREAM_JOBS = (
+    stream_clean_search_sink,
+    stream_daily_funnel,
+    stream_first_conversions,
+    stream_hourly_ngram_counts,
+    stream_latest_event_times,
+    stream_ngram_counts,
+    stream_search_sessions,
+    stream_trending_ngrams,
+)

@@ -99,13 +99,13 @@ def sources_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> So
 def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one event log as a file stream with its declared schema.
 
-    The stream watches ``location`` for files named ``{name}.parquet`` or folders of
-    that name; new files appended there arrive in later micro-batches.
+    The stream watches ``location`` for the file ``{name}.parquet`` and for files
+    named ``{name}-*.parquet`` that arrive later, each read once, in later micro-batches.
     """
     reader = spark.readStream.schema(_stream_schema(spark, location, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    df = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(location)
     schema = SCHEMAS[name]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
