@@ -44,12 +44,15 @@ from trendlens.sources.tables import (
 from trendlens.streaming.sinks import BatchTable, apply_batch, merge_sum
 
 SESSION_GAP_MINUTES = 30
+# Bumped whenever a job's stored state changes shape or meaning, so a new version
+# never resumes from state written by an older one.
+STATE_VERSION = 1
 
 
 def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """Checkpoint and result folder of one job over one source folder."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{job}-{tag}"
+    return f"{shared_dir(spark)}/streams/v{STATE_VERSION}/{job}-{tag}"
 
 
 def run_to_end(query) -> None:
