@@ -12,6 +12,7 @@ start time.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from functools import reduce
@@ -154,17 +155,20 @@ def build_trends(
 ) -> DataFrame:
     """Compute the trend table, replace ``trends_{n}grams_{h}h_top{k}``, assert on the stored rows.
 
-    Returns the stored table read back. A failed assertion raises after the new
-    table is in place.
+    Returns the stored rows read back (the version this call wrote). A failed
+    assertion raises after the new table is in place.
     """
-    store = store or default_store(spark)
-    rows = trends.trending_ngrams(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
-    store.replace(rows, cfg.table_name)
-    stored = store.read(cfg.table_name)
+    stored = _write_trends(spark, source_dir, as_of, cfg, store)
     quality.assert_trends(stored, cfg.table_name)
     return stored.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
 
 
+def _write_trends(spark, source_dir, as_of, cfg, store: TableStore | None = None) -> DataFrame:
+    store = store or default_store(spark)
+    rows = trends.trending_ngrams(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
+    return spark.read.parquet(store.replace(rows, cfg.table_name))
+
+
 def trending_ngrams(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Top 50 bigrams of the last 24 hours by engagement score, stored and checked."""
     return build_trends(spark, source_dir, as_of, cfg)
@@ -202,12 +206,11 @@ def trends_multi_n(spark: SparkSession, source_dir: str, as_of=None, ns=(1, 2, 3
     rows = trends.trend_rows(scan_sources(spark, source_dir), runs, cfg, ns=list(ns))
     # One job computes all lengths; the result is stored once and split into the per-n tables.
     combined_name = f"trends_multi_n_{cfg.lookback_hours}h_top{cfg.top_k}"
-    store.replace(rows.drop(AS_OF), combined_name)
-    combined = store.read(combined_name)
+    combined = spark.read.parquet(store.replace(rows.drop(AS_OF), combined_name))
     for n in ns:
         name = trends_table_name(n, cfg.lookback_hours, cfg.top_k)
-        store.replace(combined.where(F.col("n") == n).select(*TREND_COLUMNS), name)
-        quality.assert_trends(store.read(name), name)
+        path = store.replace(combined.where(F.col("n") == n).select(*TREND_COLUMNS), name)
+        quality.assert_trends(spark.read.parquet(path), name)
     return combined.select(F.col("n").cast("int").alias("n"), *TREND_COLUMNS).orderBy(
         "n", F.col("engagement_score").desc(), "ngram"
     )
@@ -215,10 +218,7 @@ def trends_multi_n(spark: SparkSession, source_dir: str, as_of=None, ns=(1, 2, 3
 
 def write_trends_table(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Store the trend rows under their n / lookback / k name, replacing the previous table; return it read back."""
-    store = default_store(spark)
-    rows = trends.trending_ngrams(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
-    store.replace(rows, cfg.table_name)
-    return store.read(cfg.table_name).select(*TREND_COLUMNS)
+    return _write_trends(spark, source_dir, as_of, cfg).select(*TREND_COLUMNS)
 
 
 def rank_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
@@ -227,19 +227,9 @@ def rank_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConf
     return rank_rows(rows).select("rank", *TREND_COLUMNS)
 
 
-def _stored_trends(spark, source_dir, as_of, cfg) -> DataFrame:
-    store = default_store(spark)
-    try:
-        return store.read(cfg.table_name)
-    except FileNotFoundError:
-        write_trends_table(spark, source_dir, as_of, cfg)
-        return store.read(cfg.table_name)
-
-
 def conform_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Stored trend rows coerced to seven typed fields; rows with a NULL field are reported and left out."""
-    write_trends_table(spark, source_dir, as_of, cfg)
-    good, rejected = report.conform_trends(default_store(spark).read(cfg.table_name))
+    good, rejected = report.conform_trends(_write_trends(spark, source_dir, as_of, cfg))
     n_rejected = rejected.count()
     if n_rejected:
         log.warning("conform_trends rejected %d rows with a NULL field", n_rejected)
@@ -248,8 +238,7 @@ def conform_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendC
 
 def read_top_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Top display rows of the stored trend table, ranked and typed, not recomputed."""
-    write_trends_table(spark, source_dir, as_of, cfg)
-    return report.read_top_trends(default_store(spark).read(cfg.table_name), cfg.top_k_display)
+    return report.read_top_trends(_write_trends(spark, source_dir, as_of, cfg), cfg.top_k_display)
 
 
 def digest_lines(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
@@ -263,33 +252,42 @@ def trends_digest(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendCo
     return report.trends_digest(lines, cfg.top_k_display, cfg.title, cfg.lookback_hours)
 
 
+def log_delivery(message: str) -> None:
+    """Default delivery step: log the message (a scheduler passes its chat client instead)."""
+    log.info("trend digest:\n%s", message)
+
+
 def publish_trends_digest(
     spark: SparkSession,
     source_dir: str,
     as_of=None,
     cfg: TrendConfig = TrendConfig(top_k=100),
-    deliver: Callable[[str], None] | None = None,
+    deliver: Callable[[str], None] = log_delivery,
 ) -> DataFrame:
     """The daily run: build and store the trends (k 100), check them, read the top rows back, render, deliver.
 
     A failed build or assertion raises before any message exists. ``deliver``
-    receives the message once per run (for example a chat webhook client).
+    receives the message once per run (for example a chat webhook client); the
+    returned one-row DataFrame is the delivered message, already computed.
     """
-    build_trends(spark, source_dir, as_of, cfg)
-    stored = default_store(spark).read(cfg.table_name)
+    stored = _write_trends(spark, source_dir, as_of, cfg)
+    quality.assert_trends(stored, cfg.table_name)
     ranked = report.read_top_trends(stored, cfg.top_k_display)
     message = report.trends_digest(report.digest_lines(ranked), cfg.top_k_display, cfg.title, cfg.lookback_hours)
-    if deliver is not None:
-        deliver(message.first()["message"])
-    return message
+    text = message.first()["message"]
+    deliver(text)
+    return spark.createDataFrame([(text,)], "message string")
 
 
 def validate_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig(), fail: bool = False) -> DataFrame:
-    """Every assertion violation of the stored trend table (empty when it is valid)."""
-    violations = quality.trend_violations(_stored_trends(spark, source_dir, as_of, cfg))
+    """Every assertion violation of the stored trend table (empty when it is valid).
+
+    With ``fail`` set the run raises when a violation exists instead of returning them.
+    """
+    stored = _write_trends(spark, source_dir, as_of, cfg)
     if fail:
-        quality.assert_trends(_stored_trends(spark, source_dir, as_of, cfg), cfg.table_name)
-    return violations
+        quality.assert_trends(stored, cfg.table_name)
+    return quality.trend_violations(stored)
 
 
 # ---------------------------------------------------------------- source checks
@@ -382,20 +380,25 @@ def trends_backfill_daily(
     cfg: TrendConfig = TrendConfig(),
     days_per_job: int = 7,
     store_root: str | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Daily trend tables for every midnight from ``first`` to ``last``, one stored partition per day.
 
     Days are built ``days_per_job`` at a time in one Spark job each (rows tagged with
     the days whose window holds them). Each job overwrites only its own day
     partitions, so re-running a day replaces just that day, and a stopped backfill
-    resumes with the days not yet written. Assertions run per day.
+    resumes with the days not yet written. ``rebuild`` recomputes every day of the
+    range (still replacing only those days). Assertions run per day.
     """
     last_d = to_utc(last).date() if last is not None else resolve_as_of(spark).date()
     first_d = to_utc(first).date() if first is not None else last_d - timedelta(days=6)
-    root = store_root or f"{default_store(spark).root}/{BACKFILL_TABLE}_{cfg.ngrams_n}grams_{cfg.lookback_hours}h_top{cfg.top_k}"
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = store_root or (
+        f"{default_store(spark).root}/{BACKFILL_TABLE}_{cfg.ngrams_n}grams_{cfg.lookback_hours}h_top{cfg.top_k}-{tag}"
+    )
     done = {c.split("=", 1)[1] for c in list_children(spark, root) if c.startswith("day=")}
     days = [first_d + timedelta(days=i) for i in range((last_d - first_d).days + 1)]
-    todo = [d for d in days if d.isoformat() not in done]
+    todo = days if rebuild else [d for d in days if d.isoformat() not in done]
     src = scan_sources(spark, source_dir)
     for start in range(0, len(todo), max(1, days_per_job)):
         chunk = todo[start : start + days_per_job]
