@@ -3,8 +3,8 @@
 A trend run looks back a number of hours from an instant, ``as_of``. Several runs
 (yesterday and today, or every midnight of a backfill) are computed in one Spark
 job: each event row is tagged with the ``as_of`` of every run whose window holds
-it, and every later grouping carries ``as_of`` as a key. A single run tags rows
-with a literal, which Catalyst folds away.
+it, and every later grouping carries ``as_of`` as a key. A single run adds no
+column at all, so its plans group and join on the data's own keys only.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ def _ts_lit(value: datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def run_keys(df: DataFrame) -> list[str]:
+    """The run key columns of a tagged DataFrame: ``as_of`` for several runs, none for one."""
+    return [AS_OF] if AS_OF in df.columns else []
+
+
 @dataclass(frozen=True)
 class Run:
     """One run at ``as_of``. With ``cut`` set, rows dated at or after as_of are ignored
@@ -62,7 +67,7 @@ class Runs:
         return len(self.runs) == 1
 
     def tag(self, df: DataFrame, hours: int, ts: str = "created_at") -> DataFrame:
-        """Rows inside each run's window, with that run's as_of; a row in k windows appears k times."""
+        """Rows inside each run's window; with several runs, tagged with the run's as_of (a row in k windows appears k times)."""
         col = F.col(ts)
         span = timedelta(hours=hours)
         if self.is_single:
@@ -70,7 +75,7 @@ class Runs:
             cond = col >= _ts_lit(r.as_of - span)
             if r.cut:
                 cond = cond & (col < _ts_lit(r.as_of))
-            return df.where(cond).withColumn(AS_OF, _ts_lit(r.as_of))
+            return df.where(cond)
         # One coarse range filter for the scan, then the exact per-run test.
         lo = min(r.as_of for r in self.runs) - span
         pre = col >= _ts_lit(lo)
@@ -94,8 +99,7 @@ class Runs:
         """Rows visible to each run with no lower bound (cut runs still drop later rows)."""
         if self.is_single:
             r = self.runs[0]
-            out = df.where(F.col(ts) < _ts_lit(r.as_of)) if r.cut else df
-            return out.withColumn(AS_OF, _ts_lit(r.as_of))
+            return df.where(F.col(ts) < _ts_lit(r.as_of)) if r.cut else df
         return self.tag(df, hours=10**6, ts=ts)
 
 

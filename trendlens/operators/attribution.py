@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.runs import AS_OF, Runs
+from trendlens.functions.runs import AS_OF, Runs, run_keys
 from trendlens.operators.searches import exclude_users
 from trendlens.sources.tables import Sources
 
@@ -17,7 +17,7 @@ def first_conversion(events: DataFrame, excluded: DataFrame, runs: Runs, hours:
     partial (map-side) aggregate, so repeats collapse before the shuffle.
     """
     windowed = exclude_users(runs.tag(events, hours), excluded)
-    return windowed.groupBy(AS_OF, "user_id", "item_id").agg(F.min("created_at").alias("created_at"))
+    return windowed.groupBy(*run_keys(windowed), "user_id", "item_id").agg(F.min("created_at").alias("created_at"))
 
 
 def first_conversions(sources: Sources, runs: Runs, hours: int) -> DataFrame:
@@ -31,7 +31,7 @@ def first_conversions(sources: Sources, runs: Runs, hours: int) -> DataFrame:
     saves = sources.saved.select("created_at", "user_id", "item_id", F.lit(False).alias("__is_click"))
     events = exclude_users(runs.tag(clicks.unionByName(saves), hours), sources.excluded_user_ids)
     events = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    return events.groupBy(AS_OF, "user_id", "item_id").agg(
+    return events.groupBy(*run_keys(events), "user_id", "item_id").agg(
         F.min(F.when(F.col("__is_click"), F.col("created_at"))).alias("first_click_at"),
         F.min(F.when(~F.col("__is_click"), F.col("created_at"))).alias("first_save_at"),
     )
@@ -45,14 +45,11 @@ def attribute_conversions(searches: DataFrame, conversions: DataFrame) -> DataFr
     fan out, and the time test applied after it equals the theta join. A NULL item
     never matches.
     """
-    conv = conversions.withColumnRenamed("user_id", "__c_user").withColumnRenamed("item_id", "__c_item").withColumnRenamed(
-        AS_OF, "__c_as_of"
-    )
-    cond = (
-        (F.col(AS_OF) == F.col("__c_as_of"))
-        & (F.col("user_id") == F.col("__c_user"))
-        & (F.col("item_id") == F.col("__c_item"))
-    )
+    conv = conversions.withColumnRenamed("user_id", "__c_user").withColumnRenamed("item_id", "__c_item")
+    cond = (F.col("user_id") == F.col("__c_user")) & (F.col("item_id") == F.col("__c_item"))
+    if run_keys(searches):
+        conv = conv.withColumnRenamed(AS_OF, "__c_as_of")
+        cond = (F.col(AS_OF) == F.col("__c_as_of")) & cond
     joined = searches.join(conv, cond, "left")
     return joined.select(
         *searches.columns,
@@ -63,15 +60,25 @@ def attribute_conversions(searches: DataFrame, conversions: DataFrame) -> DataFr
 
 
 def rollup_searches(attributed_rows: DataFrame) -> DataFrame:
-    """One row per (as_of, search key) with the number of its rows credited with a click and with a save.
+    """One row per search key (and run) with the number of its rows credited with a click and with a save.
 
     user_id and text are the smallest among the key's rows (they differ only when a
     field contains the separator); the key is an area search if any row is.
+
+    The rows are first reduced by (key, user, text) with hash aggregation (partial,
+    map-side, so a heavily repeated search collapses before the shuffle); only the
+    reduced rows meet the string minimum, which Spark computes by sorting.
     """
-    return attributed_rows.groupBy(AS_OF, "id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("text").alias("text"),
+    keys = [*run_keys(attributed_rows), "id"]
+    per_variant = attributed_rows.groupBy(*keys, "user_id", "text").agg(
         F.max("is_image_area").alias("is_image_area"),
         F.count_if(F.col("clicked")).alias("num_click_out_events"),
         F.count_if(F.col("saved")).alias("num_save_events"),
     )
+    return per_variant.groupBy(*keys).agg(
+        F.min("user_id").alias("user_id"),
+        F.min("text").alias("text"),
+        F.max("is_image_area").alias("is_image_area"),
+        F.sum("num_click_out_events").alias("num_click_out_events"),
+        F.sum("num_save_events").alias("num_save_events"),
+    )

@@ -320,7 +320,7 @@ def ngram_search_counts(spark: SparkSession, source_dir: str, as_of=None, lookba
     """The ten bigrams searched most in the last week, counting each key position once."""
     runs = Runs.single(resolve_as_of(spark, as_of))
     src = scan_sources(spark, source_dir)
-    keys = clean_rows(eligible_rows(src, runs, lookback_hours)).groupBy(AS_OF, "id").agg(F.min("text").alias("text"))
+    keys = clean_rows(eligible_rows(src, runs, lookback_hours)).groupBy("id").agg(F.min("text").alias("text"))
     occ = explode_ngrams(add_tokens(keys, cfg.minimum_token_length, cfg.stop_words), cfg.ngrams_n)
     counts = occ.groupBy("ngram").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k(counts, k, score="occurrences")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig
-from trendlens.functions.runs import AS_OF, Runs
+from trendlens.functions.runs import AS_OF, Runs, run_keys
 from trendlens.operators.attribution import attribute_conversions, first_conversions, rollup_searches
 from trendlens.operators.ngrams import explode_ngrams, search_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, ngram_stats, normalize_scores, top_k
@@ -56,14 +56,17 @@ def trend_rows(
 ) -> DataFrame:
     """Top-k normalized trends per (as_of, n): columns as_of, n and the seven trend columns."""
     occ = ngram_occurrences(sources, runs, cfg, ns)
-    stats = ngram_stats(occ, cfg, keys=(AS_OF, "n", "ngram"))
+    keys = [*run_keys(occ), "n"]
+    stats = ngram_stats(occ, cfg, keys=(*keys, "ngram"))
     single = runs.is_single and (ns is None or len(ns) == 1)
     if single:
         best = top_k(stats, cfg.top_k)
         normalized = normalize_scores(best, cfg.integer_weights)
     else:
-        best = top_k(stats, cfg.top_k, partition=(AS_OF, "n"))
-        normalized = normalize_scores(best, cfg.integer_weights, partition=(AS_OF, "n"))
+        best = top_k(stats, cfg.top_k, partition=keys)
+        normalized = normalize_scores(best, cfg.integer_weights, partition=keys)
+    if runs.is_single:
+        normalized = normalized.withColumn(AS_OF, F.lit(runs.runs[0].as_of).cast("timestamp"))
     return normalized.select(AS_OF, "n", *TREND_COLUMNS)
 
 
