@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from trendlens.functions.time import utc_day_start
 
 AS_OF = "as_of"
 
@@ -95,13 +96,6 @@ class Runs:
             .drop("__run")
         )
 
-    def tag_all(self, df: DataFrame, ts: str = "created_at") -> DataFrame:
-        """Rows visible to each run with no lower bound (cut runs still drop later rows)."""
-        if self.is_single:
-            r = self.runs[0]
-            return df.where(F.col(ts) < _ts_lit(r.as_of)) if r.cut else df
-        return self.tag(df, hours=10**6, ts=ts)
-
 
 class DailyRuns(Runs):
     """Runs at every midnight UTC from ``first`` to ``last`` inclusive, each with inputs cut at its as_of.
@@ -127,8 +121,8 @@ class DailyRuns(Runs):
         last = _ts_lit(to_utc(self.last))
         lo = to_utc(self.first) - timedelta(hours=hours)
         hi = to_utc(self.last)
-        next_midnight = F.date_trunc("day", col) + F.expr("INTERVAL 1 DAY")
-        latest = F.date_trunc("day", col + F.make_dt_interval(hours=F.lit(hours)))
+        next_midnight = utc_day_start(col) + F.expr("INTERVAL 1 DAY")
+        latest = utc_day_start(col + F.make_dt_interval(hours=F.lit(hours)))
         start = F.greatest(next_midnight, first)
         end = F.least(latest, last)
         days = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).otherwise(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.runs import AS_OF, to_utc
 from trendlens.functions.text import has_non_ascii_letter, is_blank, raw_tokens, tokenize, trim_unicode
+from trendlens.functions.time import utc_date, utc_hour_start
 from trendlens.operators.ngrams import explode_ngrams
 from trendlens.operators.scoring import converted, top_k
 from trendlens.operators.searches import exclude_users, unified_searches
@@ -59,7 +60,7 @@ def funnel_rows(sources: Sources) -> DataFrame:
         for name in (CLICK_OUT, SAVED)
     ]
     rows = reduce(DataFrame.unionByName, [searches, *conv])
-    return rows.select(F.to_date("created_at").alias("day"), "source", "user_id")
+    return rows.select(utc_date("created_at").alias("day"), "source", "user_id")
 
 
 def funnel_per_user(rows: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def session_rows(sources: Sources) -> DataFrame:
     return exclude_users(rows, sources.excluded_user_ids).select("user_id", "created_at", "is_image_area", "text")
 
 
-def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def sessionize(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Assign ``session_start`` to each row: a new session starts when the gap to the user's previous row exceeds the limit.
 
     Rows are windowed per (user, time bucket), so a heavy user spreads over many
@@ -110,7 +111,7 @@ def sessionize(rows: DataFrame, gap_minutes: int = 30, bucket: str = "hour") ->
     start) is carried with a second, much smaller window over per-bucket summaries.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    b = rows.withColumn("__bucket", F.date_trunc(bucket, "created_at"))
+    b = rows.withColumn("__bucket", utc_hour_start("created_at"))
     w_in = Window.partitionBy("user_id", "__bucket").orderBy("created_at")
     marked = b.withColumn("__prev", F.lag("created_at").over(w_in)).withColumn(
         "__intra_start", F.col("__prev").isNotNull() & (F.col("created_at") > F.col("__prev") + gap)
@@ -243,7 +244,7 @@ def collapse_keys(clean_rows: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 def ngram_daily_stats(clean_rows: DataFrame, n: int, min_length: int, stop_words: Iterable[str]) -> DataFrame:
     """Per (UTC day, n-gram): positions over that day's keys and distinct users."""
-    daily = collapse_keys(clean_rows.withColumn("day", F.to_date("created_at")), ["day"])
+    daily = collapse_keys(clean_rows.withColumn("day", utc_date("created_at")), ["day"])
     toks = daily.withColumn("tokens", tokenize("text", min_length, stop_words)).drop("text")
     occ = explode_ngrams(toks, n)
     return occ.groupBy("day", "ngram").agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("user_id").alias("users"))
@@ -376,6 +377,6 @@ def orphan_conversions(sources: Sources) -> DataFrame:
     )
     joined = conv.join(first_search, ["user_id", "item_id"], "left")
     orphan = F.col("__first_search").isNull() | (F.col("__first_search") > F.col("created_at"))
-    return joined.groupBy("source", F.to_date("created_at").alias("day")).agg(
+    return joined.groupBy("source", utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("conversions"), F.count_if(orphan).alias("orphans")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trendlens.functions.runs import to_utc
+from trendlens.functions.time import utc_text
 from trendlens.sources.tables import EVENT_LOGS, Sources
 
 VIOLATION_COLUMNS = ("check", "value", "count")
@@ -138,7 +139,7 @@ def event_time_range(sources: Sources, lo: datetime | str, hi: datetime | str) -
 
 def _as_text(col: F.Column, typ: str) -> F.Column:
     if typ == "timestamp":
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return utc_text(col)
     return col.cast(StringType())
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
 from trendlens.functions.text import tokenize
+from trendlens.functions.time import utc_date
 from trendlens.operators import analytics, approx, graph, learn, quality, report
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
@@ -405,7 +406,7 @@ def trends_backfill_daily(
         # Contiguous runs keep the per-row fan-out bounded; gaps split a chunk.
         for block in _contiguous(chunk):
             rows = trends.trend_rows(src, DailyRuns(block[0], block[-1]), cfg)
-            out = rows.drop("n").withColumn("day", F.date_format(F.col(AS_OF), "yyyy-MM-dd"))
+            out = rows.drop("n").withColumn("day", utc_date(F.col(AS_OF)).cast("string"))
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trendlens.config import TrendConfig
 from trendlens.functions.runs import to_utc
 from trendlens.functions.text import is_blank, ngram_structs, normalize_query, search_key, tokenize
+from trendlens.functions.time import utc_date, utc_hour_start
 from trendlens.operators.analytics import summarize_sessions, sessionize
 from trendlens.operators.scoring import TREND_COLUMNS
 from trendlens.plans import trends
@@ -187,7 +188,7 @@ def stream_hourly_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendC
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = (
             _bigrams(batch, cfg)
-            .groupBy(F.date_trunc("hour", "created_at").alias("window_start"), "ngram")
+            .groupBy(utc_hour_start("created_at").alias("window_start"), "ngram")
             .agg(F.count(F.lit(1)).alias("occurrences"))
         )
         apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["window_start", "ngram"], ["occurrences"]))
@@ -223,7 +224,7 @@ def stream_clean_search_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{root}/rows"
     query = (
         clean_search_stream(spark, source_dir)
-        .withColumn("day", F.to_date("created_at"))
+        .withColumn("day", utc_date("created_at"))
         .writeStream.format("parquet")
         .partitionBy("day")
         .option("path", out)
@@ -252,7 +253,7 @@ def stream_daily_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = rows.where(~is_search | (F.col("user_id").isNotNull() & ~is_blank("text")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(F.to_date("created_at").alias("day"), "user_id").agg(
+        delta = batch.groupBy(utc_date("created_at").alias("day"), "user_id").agg(
             *[F.count_if(F.col("source") == name).alias(name) for name in EVENT_LOGS]
         )
         apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["day", "user_id"], list(EVENT_LOGS)))
