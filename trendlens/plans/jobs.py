@@ -31,7 +31,7 @@ from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_toke
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
 from trendlens.operators.searches import clean_searches as clean_rows, eligible_searches as eligible_rows, exclude_users, unified_searches as unified_rows
 from trendlens.plans import trends
-from trendlens.sources.store import TableStore, default_store, list_children
+from trendlens.sources.store import TableStore, default_store, list_children, path_exists
 from trendlens.sources.tables import EVENT_LOGS, scan_sources, table_path
 
 log = logging.getLogger(__name__)
@@ -413,7 +413,13 @@ def trends_backfill_daily(
                 .partitionBy("day")
                 .parquet(root)
             )
-    stored = spark.read.parquet(root).where(F.col("day").between(first_d.isoformat(), last_d.isoformat()))
+    schema = (
+        "as_of timestamp, ngram string, num_search_query_events bigint, num_click_out_events bigint, "
+        "num_save_events bigint, num_converting_users bigint, engagement_score bigint, normalized_score double, day string"
+    )
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema).select(AS_OF, *TREND_COLUMNS)
+    stored = spark.read.schema(schema).parquet(root).where(F.col("day").between(first_d.isoformat(), last_d.isoformat()))
     quality.assert_trends(stored, BACKFILL_TABLE, partition=("day",))
     return stored.select(F.col(AS_OF).cast("timestamp").alias(AS_OF), *TREND_COLUMNS)
 
