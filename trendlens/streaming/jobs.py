@@ -233,7 +233,8 @@ def stream_clean_search_sink(spark: SparkSession, source_dir: str) -> DataFrame:
         .start()
     )
     run_to_end(query)
-    return spark.read.parquet(out).select("id", "user_id", "item_id", "created_at", "text", "is_image_area", "day")
+    schema = "id string, user_id string, item_id string, created_at timestamp, text string, is_image_area boolean, day date"
+    return spark.read.schema(schema).parquet(out).select("id", "user_id", "item_id", "created_at", "text", "is_image_area", "day")
 
 
 def stream_daily_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
