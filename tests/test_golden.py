@@ -139,3 +139,25 @@ def test_input_order_and_partitioning_do_not_matter(spark):
 
 def test_schema_declared():
     assert [f.name for f in SCHEMAS["search_history"].fields] == ["created_at", "user_id", "item_id", "text", "pin_image_url"]
+
+
+def test_separate_click_and_save_attribution_equal_the_combined_one(spark):
+    from pyspark.sql import functions as F
+
+    from trendlens.functions.runs import Runs
+    from trendlens.operators.attribution import attribute_clicks, attribute_saves, first_conversion
+    from trendlens.operators.searches import clean_search_rows
+    from trendlens.plans.trends import credited_search_rows
+
+    src = golden_sources(spark)
+    runs = Runs.single(AS_OF)
+    searches = clean_search_rows(src, runs, 24)
+    clicks = first_conversion(src.click_out, src.excluded_user_ids, runs, 48)
+    saves = first_conversion(src.saved, src.excluded_user_ids, runs, 48)
+    separate = attribute_saves(attribute_clicks(searches, clicks), saves)
+    combined = credited_search_rows(src, runs, TrendConfig()).drop("first_click_at")
+    cols = ["id", "item_id", "created_at", "clicked", "saved"]
+    assert sorted(tuple(r) for r in separate.select(*cols).collect()) == sorted(
+        tuple(r) for r in combined.select(*cols).collect()
+    )
+    assert separate.where(F.col("clicked")).count() == 8

@@ -88,8 +88,8 @@ def ngram_structs(tokens: Column | str, n: int) -> Column:
     )
 
 
-def ngrams(tokens: Column | str, n: int) -> Column:
-    """Array of n-gram strings of a token array."""
+def build_ngrams(tokens: Column | str, n: int) -> Column:
+    """Array of n-gram strings of a token array: every run of n adjacent tokens joined by a space."""
     return F.transform(ngram_structs(tokens, n), lambda s: s["ngram"])
 
 

@@ -59,6 +59,31 @@ def attribute_conversions(searches: DataFrame, conversions: DataFrame) -> DataFr
     )
 
 
+def _attribute_first(searches: DataFrame, firsts: DataFrame, flag: str) -> DataFrame:
+    f = firsts.select(
+        *[F.col(k).alias(f"__f_{k}") for k in run_keys(firsts)],
+        F.col("user_id").alias("__f_user"),
+        F.col("item_id").alias("__f_item"),
+        F.col("created_at").alias("__f_at"),
+    )
+    cond = (F.col("user_id") == F.col("__f_user")) & (F.col("item_id") == F.col("__f_item"))
+    for k in run_keys(firsts):
+        cond = cond & (F.col(k) == F.col(f"__f_{k}"))
+    # The time test stays in the join condition: as a filter it would drop unconverted searches.
+    joined = searches.join(f, cond & (F.col("__f_at") >= F.col("created_at")), "left")
+    return joined.select(*searches.columns, F.col("__f_user").isNotNull().alias(flag))
+
+
+def attribute_clicks(searches: DataFrame, first_clicks: DataFrame) -> DataFrame:
+    """Add ``clicked``: the (user, item) has a first click at or after the search row."""
+    return _attribute_first(searches, first_clicks, "clicked")
+
+
+def attribute_saves(searches: DataFrame, first_saves: DataFrame) -> DataFrame:
+    """Add ``saved``: the (user, item) has a first save at or after the search row; a save needs no click."""
+    return _attribute_first(searches, first_saves, "saved")
+
+
 def rollup_searches(attributed_rows: DataFrame) -> DataFrame:
     """One row per search key (and run) with the number of its rows credited with a click and with a save.
 

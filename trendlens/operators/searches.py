@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.runs import AS_OF, Runs
-from trendlens.functions.text import is_blank, normalize_query, search_key, trim_unicode
-from trendlens.sources.tables import SEARCH_AREA_HISTORY, SEARCH_HISTORY, Sources
+from trendlens.functions.text import is_blank, search_key, trim_unicode
+from trendlens.sources.tables import Sources
 
 UNIFIED_COLUMNS = ("created_at", "user_id", "item_id", "text", "search_image_url", "is_image_area")
 CLEAN_COLUMNS = ("id", "user_id", "item_id", "created_at", "text", "is_image_area")
@@ -27,8 +27,9 @@ def tag_search_source(df: DataFrame, url_col: str, is_image_area: bool) -> DataF
 
 def unified_searches(sources: Sources) -> DataFrame:
     """UNION ALL of the pin and area search logs; nothing is dropped or merged."""
-    return tag_search_source(sources.search_history, "pin_image_url", False).unionByName(
-        tag_search_source(sources.search_area_history, "original_image_url", True)
+    return union_searches(
+        tag_search_source(sources.search_history, "pin_image_url", False),
+        tag_search_source(sources.search_area_history, "original_image_url", True),
     )
 
 
@@ -82,8 +83,11 @@ def clean_search_rows(sources: Sources, runs: Runs, lookback_hours: int) -> Data
     return clean_searches(eligible_searches(sources, runs, lookback_hours))
 
 
-def normalized_text(c: str = "text"):
-    return normalize_query(c)
+def union_searches(history: DataFrame, area_history: DataFrame) -> DataFrame:
+    """UNION ALL of the two tagged search logs (see ``tag_search_source``); duplicates stay."""
+    return history.unionByName(area_history)
 
 
-SEARCH_LOG_FLAGS = {SEARCH_HISTORY: False, SEARCH_AREA_HISTORY: True}
+def within_lookback(df: DataFrame, hours: int, as_of, ts: str = "created_at") -> DataFrame:
+    """Rows with ``ts >= as_of - hours``: the start is included and there is no upper bound."""
+    return Runs.single(as_of).tag(df, hours, ts)

@@ -102,3 +102,8 @@ class TableStore:
 def default_store(spark: SparkSession) -> TableStore:
     """Trend tables kept under the shared folder."""
     return TableStore(spark, os.path.join(shared_dir(spark), "trend_tables"))
+
+
+def write_trends(df: DataFrame, cfg, store: TableStore) -> str:
+    """Replace the trend table named for ``cfg`` (n, lookback hours, k) with ``df``; returns the new version's folder."""
+    return store.replace(df, cfg.table_name)
