@@ -1,6 +1,6 @@
 """Stored trend tables with atomic replacement, and the shared working folder.
 
-A table is a folder of immutable versions, ``{root}/{name}/version={n}``. A writer
+A table is a folder of immutable versions, ``{root}/{name}/version={t}-{id}``. A writer
 adds a new version; Spark's job commit publishes it with a ``_SUCCESS`` marker, and
 readers take the newest committed version. Readers therefore see the old or the
 new table, never a mix, and a failed write leaves the previous version current.
@@ -71,29 +71,31 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
+    def _candidates(self, name: str) -> list[str]:
         base = self.table_path(name)
-        out = []
-        for child in list_children(self.spark, base):
-            if child.startswith("version=") and path_exists(self.spark, f"{base}/{child}/_SUCCESS"):
-                out.append(int(child.split("=", 1)[1]))
-        return sorted(out)
+        return sorted((c for c in list_children(self.spark, base) if c.startswith("version=")), reverse=True)
+
+    def versions(self, name: str) -> list[str]:
+        """Committed version folder names, oldest first."""
+        base = self.table_path(name)
+        return [c for c in reversed(self._candidates(name)) if path_exists(self.spark, f"{base}/{c}/_SUCCESS")]
 
     def replace(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the new current version of ``name``; returns its folder."""
-        version = time.time_ns() // 1000
-        existing = self.versions(name)
-        if existing and version <= existing[-1]:
-            version = existing[-1] + 1
-        path = f"{self.table_path(name)}/version={version}"
+        """Write ``df`` as the new current version of ``name``; returns its folder.
+
+        Version names sort by write time; a random suffix keeps concurrent writers apart.
+        """
+        path = f"{self.table_path(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def current_path(self, name: str) -> str:
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return f"{self.table_path(name)}/version={versions[-1]}"
+        """The newest committed version (checked newest first, so usually one lookup)."""
+        base = self.table_path(name)
+        for child in self._candidates(name):
+            if path_exists(self.spark, f"{base}/{child}/_SUCCESS"):
+                return f"{base}/{child}"
+        raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
