@@ -33,7 +33,7 @@ def test_heavy_hitters_bounds(spark):
     assert "hot" in got
 
 
-def test_approx_top_ngrams_contract(spark, sf001):
+def test_approx_top_ngrams_bounds(spark, sf001):
     exact = {r[0]: r[1] for r in jobs.ngram_totals(spark, sf001).collect()}
     n = sum(exact.values())
     got = {r[0]: r[1] for r in jobs.approx_top_ngrams(spark, sf001).collect()}
