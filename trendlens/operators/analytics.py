@@ -238,8 +238,15 @@ def non_ascii_queries(clean_rows: DataFrame, min_length: int, stop_words: Iterab
 
 
 def collapse_keys(clean_rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """One row per (keys..., id) with the smallest text and user."""
-    return clean_rows.groupBy(*keys, "id").agg(F.min("text").alias("text"), F.min("user_id").alias("user_id"))
+    """One row per (keys..., id) with the smallest text and user.
+
+    Distinct (id, user, text) rows are found first with hash aggregation (map-side,
+    so repeated searches collapse before the shuffle); only those meet the string
+    minimum.
+    """
+    keys = list(keys)
+    variants = clean_rows.select(*keys, "id", "user_id", "text").distinct()
+    return variants.groupBy(*keys, "id").agg(F.min("text").alias("text"), F.min("user_id").alias("user_id"))
 
 
 def ngram_daily_stats(clean_rows: DataFrame, n: int, min_length: int, stop_words: Iterable[str]) -> DataFrame:

@@ -144,37 +144,31 @@ def _as_text(col: F.Column, typ: str) -> F.Column:
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Row, NULL and exact distinct counts with min and max per column, in one pass per table.
+    """Row, NULL and exact distinct counts with min and max per column.
 
-    Each column's distinct count is its own aggregate; Spark plans them together
-    with an Expand, one shuffle per table.
+    Each column is its own small aggregate over a scan of that column alone (Parquet
+    reads just that column), so no row is copied once per column the way several
+    distinct counts in one aggregate would copy it; the per-column results are
+    unioned into one job.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    parts = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-            F.min(c).alias(f"{f.name}__min"),
-            F.max(c).alias(f"{f.name}__max"),
-        ]
-    wide = df.agg(*aggs)
-    per_col = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.col(f"{f.name}__nulls").alias("null_count"),
-            F.col(f"{f.name}__distinct").alias("distinct_count"),
-            _as_text(F.col(f"{f.name}__min"), f.dataType.simpleString()).alias("min_value"),
-            _as_text(F.col(f"{f.name}__max"), f.dataType.simpleString()).alias("max_value"),
+        parts.append(
+            df.select(f.name).agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(c.isNull()).alias("null_count"),
+                F.count_distinct(c).alias("distinct_count"),
+                _as_text(F.min(c), f.dataType.simpleString()).alias("min_value"),
+                _as_text(F.max(c), f.dataType.simpleString()).alias("max_value"),
+            ).select(
+                F.lit(table).alias("table"),
+                F.lit(f.name).alias("column"),
+                "row_count",
+                "null_count",
+                "distinct_count",
+                "min_value",
+                "max_value",
+            )
         )
-        for f in df.schema.fields
-    ]
-    return wide.select(F.col("__rows").alias("row_count"), F.explode(F.array(*per_col)).alias("c")).select(
-        F.lit(table).alias("table"),
-        F.col("c.column").alias("column"),
-        "row_count",
-        F.col("c.null_count").alias("null_count"),
-        F.col("c.distinct_count").alias("distinct_count"),
-        F.col("c.min_value").alias("min_value"),
-        F.col("c.max_value").alias("max_value"),
-    )
+    return reduce(DataFrame.unionByName, parts)
