@@ -50,16 +50,18 @@ def excluded_flag(df: DataFrame, excluded: DataFrame, col: str = "user_id") -> D
 
 
 def funnel_rows(sources: Sources) -> DataFrame:
-    """(day, source, user_id) for every row kept by the funnel rules."""
-    searches = unified_searches(sources).where(F.col("user_id").isNotNull() & ~is_blank("text"))
-    searches = exclude_users(searches, sources.excluded_user_ids).select(
-        "created_at", "user_id", F.when(F.col("is_image_area"), F.lit(SEARCH_AREA_HISTORY)).otherwise(F.lit(SEARCH_HISTORY)).alias("source")
+    """(day, source, user_id) for every row kept by the funnel rules.
+
+    The four logs are unioned first so the exclusion list is applied once; search
+    rows also need a user and non-blank text.
+    """
+    searches = unified_searches(sources).where(F.col("user_id").isNotNull() & ~is_blank("text")).select(
+        "created_at",
+        "user_id",
+        F.when(F.col("is_image_area"), F.lit(SEARCH_AREA_HISTORY)).otherwise(F.lit(SEARCH_HISTORY)).alias("source"),
     )
-    conv = [
-        exclude_users(sources.log(name), sources.excluded_user_ids).select("created_at", "user_id", F.lit(name).alias("source"))
-        for name in (CLICK_OUT, SAVED)
-    ]
-    rows = reduce(DataFrame.unionByName, [searches, *conv])
+    conv = [sources.log(name).select("created_at", "user_id", F.lit(name).alias("source")) for name in (CLICK_OUT, SAVED)]
+    rows = exclude_users(reduce(DataFrame.unionByName, [searches, *conv]), sources.excluded_user_ids)
     return rows.select(utc_date("created_at").alias("day"), "source", "user_id")
 
 
