@@ -389,3 +389,35 @@ def orphan_conversions(sources: Sources) -> DataFrame:
     return joined.groupBy("source", utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("conversions"), F.count_if(orphan).alias("orphans")
     )
+
+
+# ---------------------------------------------------------------- trend breadth
+
+
+def trend_concentration(occurrences: DataFrame, trends: DataFrame, cfg) -> DataFrame:
+    """How much of each trend's weighted conversions its single largest user contributed.
+
+    A trend whose score comes from one account is a weak trend even when many users
+    searched it. Per (n-gram, user) weighted conversions are summed first (partial
+    aggregation spreads a hot n-gram), then the largest share per n-gram is taken.
+    Columns: ngram, engagement_score, users (distinct searching users), converting_users,
+    top_user_share (NULL when nothing converted).
+    """
+    from trendlens.operators.scoring import weighted_conversions
+
+    per_user = occurrences.join(trends.select("ngram"), "ngram", "left_semi").groupBy("ngram", "user_id").agg(
+        F.sum(weighted_conversions(cfg)).alias("__w")
+    )
+    per_ngram = per_user.groupBy("ngram").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("__w") > 0).alias("converting_users"),
+        F.max("__w").alias("__top"),
+        F.sum("__w").alias("__total"),
+    )
+    return trends.select("ngram", "engagement_score").join(per_ngram, "ngram", "left").select(
+        "ngram",
+        "engagement_score",
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+        F.coalesce("converting_users", F.lit(0)).cast("bigint").alias("converting_users"),
+        F.when(F.col("__total") > 0, F.col("__top").cast("double") / F.col("__total").cast("double")).alias("top_user_share"),
+    )

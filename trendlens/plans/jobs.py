@@ -664,3 +664,11 @@ STREAM_JOBS = (
     stream_search_sessions,
     stream_trending_ngrams,
 )
+
+
+def trend_concentration(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """For each of the top trends, the share of its weighted conversions that its largest user contributed."""
+    src = scan_sources(spark, source_dir)
+    at = resolve_as_of(spark, as_of)
+    occ = trends.ngram_occurrences(src, Runs.single(at), cfg)
+    return analytics.trend_concentration(occ, trends.trending_ngrams(src, at, cfg), cfg)
