@@ -50,8 +50,22 @@ def test_approx_delay_quantiles_rank_error(spark, sf001):
     exact = {r[0]: r for r in jobs.attribution_delays(spark, sf001).collect()}
     got = {r[0]: r for r in jobs.approx_delay_quantiles(spark, sf001).collect()}
     assert set(got) == set(exact)
+    credited = jobs._credited(spark, sf001, None, jobs.TrendConfig()).where("clicked")
+    delays = credited.select(
+        "is_image_area", (F.unix_seconds("first_click_at") - F.unix_seconds("created_at")).alias("d")
+    ).collect()
     for flag, row in got.items():
         assert row["rows"] == exact[flag]["rows"]
+        values = sorted(r["d"] for r in delays if r["is_image_area"] == flag)
+        n = len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            est = row[col]
+            assert est in values
+            # Some rank holding the estimate lies within 1% of n of the target rank.
+            lo = values.index(est) + 1
+            hi = n - values[::-1].index(est)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
 def test_approx_daily_searchers_within_three_percent(spark, sf001):

@@ -54,3 +54,19 @@ def test_several_runs_share_one_scan_per_log(spark, sf001):
     text = plan_text(df)
     assert "BroadcastNestedLoopJoin" not in text
     assert "CartesianProduct" not in text
+
+
+def test_exclusion_stays_an_equi_join_without_broadcasts(spark, sf001):
+    # With broadcasting switched off (as for a very large list) the anti join must be a
+    # shuffled equi-join, never a nested loop over the list.
+    src = scan_sources(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = trends.trending_ngrams(src, jobs.DEFAULT_AS_OF)
+        text = plan_text(df)
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastNestedLoopJoin" not in text
+    assert "SortMergeJoin" in text and "LeftAnti" in text
+    assert [tuple(r) for r in rows] == [tuple(r) for r in trends.trending_ngrams(src, jobs.DEFAULT_AS_OF).collect()]
