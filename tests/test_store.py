@@ -37,3 +37,36 @@ def test_batch_replay_changes_nothing(spark, tmp_path):
     assert not apply_batch(table, 0, lambda cur: merge_sum(cur, delta, ["k"], ["n"]))
     assert apply_batch(table, 1, lambda cur: merge_sum(cur, delta, ["k"], ["n"]))
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 2), (None, 4)], key=str)
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from trendlens.sources.store import CHECKPOINT_CONF, shared_dir
+
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        assert shared_dir(spark) == configured.rstrip("/")
+    else:
+        assert shared_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert shared_dir(spark) == shared_dir(spark)
+
+
+def test_local_session_without_a_shared_folder_gets_one(tmp_path):
+    # A separate Python process, so a brand-new session starts with no checkpoint setting.
+    import subprocess
+    import sys
+
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert not s.conf.get('spark.checkpoint.dir', None)\n"
+        "from trendlens.sources.store import shared_dir\n"
+        "d = shared_dir(s); print('DIR', d, d == shared_dir(s))\n"
+        "print('ROWS', s.range(5).checkpoint().count())\n"
+    ) % os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    conf_dir = tmp_path / "conf"  # an empty configuration folder: no cluster defaults
+    conf_dir.mkdir()
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir))
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, cwd=tmp_path, env=env)
+    assert "ROWS 5" in out.stdout, out.stderr[-2000:]
+    assert " True" in out.stdout

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.sources.store import shared_dir
+
 def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) edges.
 
@@ -21,6 +23,7 @@ def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     shorten long chains. Stops when no label changes. No pairs of same-side
     nodes are ever formed.
     """
+    shared_dir(edges.sparkSession)  # makes sure checkpoints have a folder
     e = edges.select("left", "right").distinct().checkpoint(eager=True)
     labels = e.select("left").distinct().withColumn("label", F.col("left"))
     for i in range(1, max_iterations + 1):
@@ -66,6 +69,7 @@ def pagerank(
     Returns (node, score) with scores summing to 1.
     """
     spark = edges.sparkSession
+    shared_dir(spark)  # makes sure checkpoints have a folder
     e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("__out"))
     e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")).checkpoint(eager=True)
