@@ -55,7 +55,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 500,
-    block: int = 10,
+    block: int = 4,
 ) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, w) with uniform teleport.
 
