@@ -38,14 +38,19 @@ def exclude_users(df: DataFrame, excluded: DataFrame, col: str = "user_id") -> D
 
     A NULL in the list leaves no rows; a NULL user passes only when the list is empty.
     The list is joined with an ordinary equi anti join (broadcast or sort-merge,
-    chosen by adaptive execution from its measured size), and the two NULL rules are
-    two scalar subqueries over the list, each evaluated once.
+    chosen by adaptive execution from its measured size), and the two NULL rules
+    read one scalar subquery over the list.
     """
     listed = excluded.select(F.col("user_id").alias("__listed_id"))
-    listed_rows = listed.select(F.count(F.lit(1))).scalar()
-    listed_nulls = listed.where(F.col("__listed_id").isNull()).select(F.count(F.lit(1))).scalar()
+    # One scalar subquery gives both counts; Spark runs it once per query however often it is used.
+    stats = listed.select(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("__listed_id").isNull()).alias("nulls"),
+        )
+    ).scalar()
     kept = df.join(listed.where(F.col("__listed_id").isNotNull()), F.col(col) == F.col("__listed_id"), "left_anti")
-    return kept.where((listed_rows == F.lit(0)) | ((listed_nulls == F.lit(0)) & F.col(col).isNotNull()))
+    return kept.where((stats["rows"] == F.lit(0)) | ((stats["nulls"] == F.lit(0)) & F.col(col).isNotNull()))
 
 
 def drop_anonymous(df: DataFrame) -> DataFrame:
