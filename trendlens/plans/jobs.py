@@ -33,6 +33,16 @@ from trendlens.operators.searches import clean_searches as clean_rows, eligible_
 from trendlens.plans import trends
 from trendlens.sources.store import TableStore, default_store, list_children, path_exists
 from trendlens.sources.tables import EVENT_LOGS, scan_sources, table_path
+from trendlens.streaming.jobs import (
+    stream_clean_search_sink,
+    stream_daily_funnel,
+    stream_first_conversions,
+    stream_hourly_ngram_counts,
+    stream_latest_event_times,
+    stream_ngram_counts,
+    stream_search_sessions,
+    stream_trending_ngrams,
+)
 
 log = logging.getLogger(__name__)
 
@@ -643,17 +653,6 @@ def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-from trendlens.streaming.jobs import (  # noqa: E402
-    stream_clean_search_sink,
-    stream_daily_funnel,
-    stream_first_conversions,
-    stream_hourly_ngram_counts,
-    stream_latest_event_times,
-    stream_ngram_counts,
-    stream_search_sessions,
-    stream_trending_ngrams,
-)
-
 STREAM_JOBS = (
     stream_clean_search_sink,
     stream_daily_funnel,
