@@ -1,5 +1,6 @@
 """Queries built from several runs in one job equal the same runs computed one by one."""
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -83,3 +84,26 @@ def test_trends_by_source(spark, sf001):
     area = _single(src.replace(search_history=src.search_history.limit(0)), AS_OF, False)
     assert _rows(got.where("source = 'text'").drop("source")) == _rows(text)
     assert _rows(got.where("source = 'area'").drop("source")) == _rows(area)
+
+
+def test_daily_runs_match_a_plain_window_test(spark):
+    # Made-up instants, including exact midnights, the range edges and rows outside the range.
+    import random
+
+    rnd = random.Random(7)
+    base = to_utc("2026-11-01T00:00:00")
+    instants = [base + timedelta(seconds=rnd.randrange(0, 20 * 86400)) for _ in range(400)]
+    instants += [to_utc(f"2026-11-{d:02d}T00:00:00") for d in range(1, 21)]
+    df = spark.createDataFrame([(t,) for t in instants], "created_at timestamp")
+    first, last, hours = "2026-11-05", "2026-11-12", 168
+    got = sorted((r["created_at"], r["as_of"]) for r in DailyRuns(first, last).tag(df, hours).collect())
+    expected = []
+    day = to_utc(first)
+    while day <= to_utc(last):
+        for t in instants:
+            if day - timedelta(hours=hours) <= t < day:
+                expected.append((t.replace(tzinfo=None), day.replace(tzinfo=None)))
+        day += timedelta(days=1)
+    assert got == sorted(expected)
+    per_row = Counter(t for t, _ in got)
+    assert max(per_row.values()) <= hours // 24 + 1
