@@ -13,40 +13,59 @@ from pyspark.sql import functions as F
 
 from trendlens.sources.store import shared_dir
 
-def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as (a, b) edges of any one orderable type.
+
+    Returns (node, component) for every node with an edge to another node; component is
+    the smallest node of its component. Edges with a NULL end, loops and repeats are ignored.
+
+    Alternates two contractions until nothing changes, so the number of rounds grows with
+    the logarithm of the graph's size, whatever the order of the ids along a chain:
+    every node links its smaller neighbours to the smallest of them, then every edge is moved from
+    its lower end to that end's own smallest neighbour. The graph ends as one star per component.
+    """
+    shared_dir(edges.sparkSession)  # makes sure checkpoints have a folder
+    stars = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    while True:
+        # Both sides of each join are checkpoints, so adaptive execution can split a hub's partition.
+        lowest = stars.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
+        moved = stars.join(lowest, "a").where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        linked = lowest.select("a", F.col("low").alias("b")).union(moved).distinct().checkpoint()
+        below = linked.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low")).checkpoint()
+        joined = linked.join(below, "b", "left").select("a", F.coalesce("low", "b").alias("b"), F.col("low").isNotNull().alias("moved"))
+        joined = joined.groupBy("a", "b").agg(F.max("moved").alias("moved")).checkpoint()
+        stars = joined.select("a", "b")
+        unfinished = joined.agg(F.max("moved"), F.count("*") != F.count_distinct("a")).first()
+        if not unfinished[0] and not unfinished[1]:
+            break
+    roots = stars.select(F.col("b").alias("node")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def bipartite_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph given as (left, right) edges.
 
     Returns (left, component) where component is the smallest ``left`` value in the
-    component. Labels alternate sides: each right node takes the smallest label of
-    its left neighbours and each left node the smallest label of its right
-    neighbours, then labels jump along their own labels (label of my label) to
-    shorten long chains. Stops when no label changes. No pairs of same-side
-    nodes are ever formed.
+    component. Each right node links its left neighbours to the smallest of them, so no
+    pairs of same-side nodes are formed beyond one link per edge.
     """
     shared_dir(edges.sparkSession)  # makes sure checkpoints have a folder
-    e = edges.select("left", "right").distinct().checkpoint(eager=True)
-    labels = e.select("left").distinct().withColumn("label", F.col("left"))
-    for i in range(1, max_iterations + 1):
-        right_lab = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
-        proposed = e.join(right_lab, "right").groupBy("left").agg(F.min("rlabel").alias("label"))
-        # Pointer jump: a node adopts the label of its label when that is smaller.
-        jumped = (
-            proposed.alias("p")
-            .join(proposed.select(F.col("left").alias("__l"), F.col("label").alias("__ll")), F.col("p.label") == F.col("__l"), "left")
-            .select(F.col("p.left").alias("left"), F.least(F.col("p.label"), F.coalesce(F.col("__ll"), F.col("p.label"))).alias("label"))
-        )
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "left")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select("left", F.col("label").alias("component"))
+    e = edges.select("left", "right").distinct().checkpoint()
+    hubs = e.groupBy("right").agg(F.min("left").alias("hub")).checkpoint()
+    components = connected_components(e.join(hubs, "right").select(F.col("left").alias("a"), F.col("hub").alias("b")))
+    return (
+        e.select("left").distinct()
+        .join(components, F.col("left") == F.col("node"), "left")
+        .select("left", F.coalesce("component", "left").alias("component"))
+    )
 
 
 def pagerank(
