@@ -43,3 +43,31 @@ def sorted_groups(
         held.append(batch.slice(cut))
     if held and (out := finish(pa.Table.from_batches(held))) is not None:
         yield out
+
+
+_RANDOM = np.random.default_rng(2024)
+_BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+_STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_powers = np.ones((2, 1), np.uint64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span of ``data`` (unsigned bytes).
+
+    A polynomial over random byte values: equal bytes hash equally wherever they stand.
+    """
+    global _powers
+    if _powers.shape[1] <= len(data):
+        size = 1 << len(data).bit_length()
+        steps = np.array([[_STEP], [pow(_STEP, -1, 1 << 64)]], np.uint64)
+        _powers = np.cumprod(np.concatenate([np.ones((2, 1), np.uint64), np.repeat(steps, size, axis=1)], axis=1), axis=1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers[0, : len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers[1, starts]
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (ends - starts).astype(np.uint64)
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indexes start, start + 1, ... of every span, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
