@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import bpe, decontamination, line_dedup, quality, simhash
+from trendlens.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, secret_scan, simhash, token_store, url_filter
+from trendlens.sources.store import run_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,39 @@ def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of every document, how many of them are dropped as repeats, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract(table(spark, source_dir, "pages"))
+
+
+#: What is known of some hosts and paths.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page is allowed by its URL."""
+    return url_filter.judge(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: how many the patterns find, a digest of those, and all spans."""
+    docs = table(spark, source_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "crf")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in a newly written token store, with a checksum of its ids as read back."""
+    path = run_dir(spark, "token_store")
+    token_store.write_store(table(spark, source_dir, "documents"), vocabulary_file(), path, end_id=2)
+    return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return neighbours.nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
