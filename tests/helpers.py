@@ -49,3 +49,7 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):
         assert a == b, (a, b)
+
+
+#: Midnight after the last full day of the sample logs.
+SAMPLE_AS_OF = "2026-11-16T00:00:00+00:00"

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from helpers import SAMPLE_AS_OF
 from trendlens.config import TrendConfig
 from trendlens.functions.runs import Run, Runs
 from trendlens.plans import jobs, trends
@@ -21,7 +22,7 @@ def plan_text(df) -> str:
 @pytest.fixture(scope="module")
 def trend_plan(spark, sf001):
     src = scan_sources(spark, sf001)
-    df = trends.trending_ngrams(src, jobs.DEFAULT_AS_OF)
+    df = trends.trending_ngrams(src, SAMPLE_AS_OF)
     df.collect()
     return plan_text(df)
 
@@ -62,11 +63,11 @@ def test_exclusion_stays_an_equi_join_without_broadcasts(spark, sf001):
     src = scan_sources(spark, sf001)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = trends.trending_ngrams(src, jobs.DEFAULT_AS_OF)
+        df = trends.trending_ngrams(src, SAMPLE_AS_OF)
         text = plan_text(df)
         rows = df.collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastNestedLoopJoin" not in text
     assert "SortMergeJoin" in text and "LeftAnti" in text
-    assert [tuple(r) for r in rows] == [tuple(r) for r in trends.trending_ngrams(src, jobs.DEFAULT_AS_OF).collect()]
+    assert [tuple(r) for r in rows] == [tuple(r) for r in trends.trending_ngrams(src, SAMPLE_AS_OF).collect()]

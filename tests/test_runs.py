@@ -10,9 +10,9 @@ from trendlens.functions.runs import DailyRuns, Run, Runs, to_utc
 from trendlens.plans import jobs, trends
 from trendlens.sources.tables import scan_sources
 
-from helpers import normalize
+from helpers import SAMPLE_AS_OF, normalize
 
-AS_OF = to_utc(jobs.DEFAULT_AS_OF)
+AS_OF = to_utc(SAMPLE_AS_OF)
 
 
 def _rows(df):

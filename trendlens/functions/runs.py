@@ -14,7 +14,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from trendlens.functions.time import utc_day_start
+
+from trendlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 
 AS_OF = "as_of"
 
@@ -87,7 +88,7 @@ class Runs:
         )
         hits = F.filter(
             candidates,
-            lambda s: (col >= s["t"] - F.make_dt_interval(hours=F.lit(hours))) & (~s["cut"] | (col < s["t"])),
+            lambda s: (F.unix_micros(col) >= F.unix_micros(s["t"]) - hours * MICROS_PER_HOUR) & (~s["cut"] | (col < s["t"])),
         )
         return (
             df.where(pre)
@@ -117,18 +118,15 @@ class DailyRuns(Runs):
 
     def tag(self, df: DataFrame, hours: int, ts: str = "created_at") -> DataFrame:
         col = F.col(ts)
-        first = _ts_lit(to_utc(self.first))
-        last = _ts_lit(to_utc(self.last))
         lo = to_utc(self.first) - timedelta(hours=hours)
         hi = to_utc(self.last)
-        next_midnight = utc_day_start(col) + F.expr("INTERVAL 1 DAY")
-        latest = utc_day_start(col + F.make_dt_interval(hours=F.lit(hours)))
-        start = F.greatest(next_midnight, first)
-        end = F.least(latest, last)
-        days = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).otherwise(
-            F.array().cast("array<timestamp>")
-        )
+        # Days since the epoch: local clock changes play no part.
+        day = lambda micros: F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
+        start = F.greatest(day(F.unix_micros(col)) + 1, F.lit((self.first - date(1970, 1, 1)).days))
+        end = F.least(day(F.unix_micros(col) + hours * MICROS_PER_HOUR), F.lit((self.last - date(1970, 1, 1)).days))
+        days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<bigint>"))
         return (
             df.where((col >= _ts_lit(lo)) & (col < _ts_lit(hi)))
             .withColumn(AS_OF, F.explode(days))
+            .withColumn(AS_OF, F.timestamp_micros(F.col(AS_OF) * MICROS_PER_DAY))
         )

@@ -83,13 +83,12 @@ def top_k(df: DataFrame, k: int, partition: Sequence[str] = (), score: str = "en
 def normalize_scores(df: DataFrame, integer_scores: bool, partition: Sequence[str] = (), score: str = "engagement_score") -> DataFrame:
     """(score - min) / (max - min) over the rows given (after the limit), to 4 decimals; 0 when all are equal.
 
-    Halves round up. For integer scores the rounding is exact integer arithmetic:
-    floor((a * 20000 + b) / (2 * b)) / 10000 with a = score - min and b = max - min.
+    Halves round up. For integer scores the rounding is exact, in decimals that hold any
+    spread of 64-bit scores: floor((a * 20000 + b) / (2 * b)) / 10000 with a = score - min and b = max - min.
     """
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    out = df.withColumn("__a", F.col(score) - F.min(score).over(w)).withColumn(
-        "__b", F.max(score).over(w) - F.min(score).over(w)
-    )
+    value = F.col(score).cast("decimal(20,0)") if integer_scores else F.col(score)
+    out = df.withColumn("__a", value - F.min(value).over(w)).withColumn("__b", F.max(value).over(w) - F.min(value).over(w))
     if integer_scores:
         ratio = F.when(
             F.col("__b") > 0, F.expr("(__a * 20000 + __b) div (__b * 2)").cast("double") / F.lit(10000.0)

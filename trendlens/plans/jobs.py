@@ -5,25 +5,24 @@ Every job takes a Spark session and the folder holding the five tables
 DataFrame. Jobs that store or check tables do so before returning.
 
 The run instant ``as_of`` comes from the argument, else from the session setting
-``trendlens.as_of``, else ``DEFAULT_AS_OF``: midnight UTC after the last full day
-of the sample logs the project ships with. A scheduled daily run passes its own
-start time.
+``trendlens.as_of``, else from the environment variable ``TRENDLENS_AS_OF``, else it is now.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import os
 from collections.abc import Callable
 from functools import reduce
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
-from trendlens.functions.text import tokenize
+from trendlens.functions.text import build_ngrams, tokenize
 from trendlens.functions.time import utc_date
 from trendlens.operators import analytics, approx, graph, learn, quality, report
 from trendlens.operators.attribution import first_conversion
@@ -31,7 +30,7 @@ from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_toke
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
 from trendlens.operators.searches import clean_searches as clean_rows, eligible_searches as eligible_rows, exclude_users, unified_searches as unified_rows
 from trendlens.plans import trends
-from trendlens.sources.store import TableStore, default_store, list_children, path_exists
+from trendlens.sources.store import TableStore, default_store, shared_dir
 from trendlens.sources.tables import EVENT_LOGS, scan_sources, table_path
 from trendlens.streaming.jobs import (
     stream_clean_search_sink,
@@ -47,12 +46,12 @@ from trendlens.streaming.jobs import (
 log = logging.getLogger(__name__)
 
 AS_OF_CONF = "trendlens.as_of"
-DEFAULT_AS_OF = "2026-11-16T00:00:00+00:00"
+AS_OF_ENV = "TRENDLENS_AS_OF"
 
 
 def resolve_as_of(spark: SparkSession, as_of: datetime | str | None = None) -> datetime:
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_ENV) or datetime.now(timezone.utc)
     return to_utc(as_of)
 
 
@@ -174,6 +173,18 @@ def build_trends(
     return stored.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
 
 
+def stored_trends(spark: SparkSession, cfg: TrendConfig = TrendConfig(), store: TableStore | None = None) -> DataFrame:
+    """The trend table that an earlier run stored for ``cfg``, as it stands; fails if there is none."""
+    return (store or default_store(spark)).read(cfg.table_name)
+
+
+def resend_trends_digest(
+    spark: SparkSession, cfg: TrendConfig = TrendConfig(top_k=100), deliver: Callable[[str], None] | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Deliver the digest of the stored trend table again, without rebuilding the table, as after a failed delivery."""
+    return _deliver(spark, stored_trends(spark, cfg, store), cfg, deliver or log_delivery)
+
+
 def _write_trends(spark, source_dir, as_of, cfg, store: TableStore | None = None) -> DataFrame:
     store = store or default_store(spark)
     rows = trends.trending_ngrams(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
@@ -283,6 +294,10 @@ def publish_trends_digest(
     """
     stored = _write_trends(spark, source_dir, as_of, cfg)
     quality.assert_trends(stored, cfg.table_name)
+    return _deliver(spark, stored, cfg, deliver)
+
+
+def _deliver(spark: SparkSession, stored: DataFrame, cfg: TrendConfig, deliver: Callable[[str], None]) -> DataFrame:
     ranked = report.read_top_trends(stored, cfg.top_k_display)
     message = report.trends_digest(report.digest_lines(ranked), cfg.top_k_display, cfg.title, cfg.lookback_hours)
     text = message.first()["message"]
@@ -290,15 +305,18 @@ def publish_trends_digest(
     return spark.createDataFrame([(text,)], "message string")
 
 
-def validate_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig(), fail: bool = False) -> DataFrame:
-    """Every assertion violation of the stored trend table (empty when it is valid).
+def validate_trends(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Build and store the trend table, then check it: no rows when it is valid, an error otherwise."""
+    return check_stored_trends(spark, _write_trends(spark, source_dir, as_of, cfg), cfg)
 
-    With ``fail`` set the run raises when a violation exists instead of returning them.
-    """
-    stored = _write_trends(spark, source_dir, as_of, cfg)
-    if fail:
+
+def check_stored_trends(spark: SparkSession, stored: DataFrame, cfg: TrendConfig = TrendConfig(), store: TableStore | None = None) -> DataFrame:
+    """Store every assertion violation of a trend table as ``{table}_violations``, and raise if there is any."""
+    store = store or default_store(spark)
+    violations = spark.read.parquet(store.replace(quality.trend_violations(stored), f"{cfg.table_name}_violations"))
+    if not violations.isEmpty():
         quality.assert_trends(stored, cfg.table_name)
-    return quality.trend_violations(stored)
+    return violations
 
 
 # ---------------------------------------------------------------- source checks
@@ -391,47 +409,33 @@ def trends_backfill_daily(
     cfg: TrendConfig = TrendConfig(),
     days_per_job: int = 7,
     store_root: str | None = None,
-    rebuild: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
-    """Daily trend tables for every midnight from ``first`` to ``last``, one stored partition per day.
+    """Daily trend tables for every midnight from ``first`` to ``last``, one stored table per day.
 
     Days are built ``days_per_job`` at a time in one Spark job each (rows tagged with
-    the days whose window holds them). Each job overwrites only its own day
-    partitions, so re-running a day replaces just that day, and a stopped backfill
-    resumes with the days not yet written. ``rebuild`` recomputes every day of the
-    range (still replacing only those days). Assertions run per day.
+    the days whose window holds them), then each day's table is replaced, even by an empty one.
+    Other days stay as they are. With ``resume``, days that an earlier call with the same sources and
+    parameters has stored are not built again. Assertions run per day.
     """
     last_d = to_utc(last).date() if last is not None else resolve_as_of(spark).date()
     first_d = to_utc(first).date() if first is not None else last_d - timedelta(days=6)
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = store_root or (
-        f"{default_store(spark).root}/{BACKFILL_TABLE}_{cfg.ngrams_n}grams_{cfg.lookback_hours}h_top{cfg.top_k}-{tag}"
-    )
-    done = {c.split("=", 1)[1] for c in list_children(spark, root) if c.startswith("day=")}
+    tag = hashlib.sha1(repr((source_dir.rstrip("/"), cfg)).encode()).hexdigest()[:12]
+    store = TableStore(spark, store_root or f"{default_store(spark).root}/{BACKFILL_TABLE}-{tag}")
     days = [first_d + timedelta(days=i) for i in range((last_d - first_d).days + 1)]
-    todo = days if rebuild else [d for d in days if d.isoformat() not in done]
+    todo = [d for d in days if not (resume and store.versions(f"day={d}"))]
     src = scan_sources(spark, source_dir)
+    shared_dir(spark)  # makes sure checkpoints have a folder
     for start in range(0, len(todo), max(1, days_per_job)):
-        chunk = todo[start : start + days_per_job]
         # Contiguous runs keep the per-row fan-out bounded; gaps split a chunk.
-        for block in _contiguous(chunk):
-            rows = trends.trend_rows(src, DailyRuns(block[0], block[-1]), cfg)
-            out = rows.drop("n").withColumn("day", utc_date(F.col(AS_OF)).cast("string"))
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(root)
-            )
-    schema = (
-        "as_of timestamp, ngram string, num_search_query_events bigint, num_click_out_events bigint, "
-        "num_save_events bigint, num_converting_users bigint, engagement_score bigint, normalized_score double, day string"
-    )
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema).select(AS_OF, *TREND_COLUMNS)
-    stored = spark.read.schema(schema).parquet(root).where(F.col("day").between(first_d.isoformat(), last_d.isoformat()))
-    quality.assert_trends(stored, BACKFILL_TABLE, partition=("day",))
-    return stored.select(F.col(AS_OF).cast("timestamp").alias(AS_OF), *TREND_COLUMNS)
+        for block in _contiguous(todo[start : start + days_per_job]):
+            rows = trends.trend_rows(src, DailyRuns(block[0], block[-1]), cfg).drop("n")
+            built = rows.select(F.col(AS_OF).cast("timestamp").alias(AS_OF), *TREND_COLUMNS).checkpoint()
+            for day in block:
+                store.replace(built.where(utc_date(F.col(AS_OF)) == F.lit(day)).coalesce(1), f"day={day}")
+    stored = spark.read.parquet(*[store.current_path(f"day={d}") for d in days])
+    quality.assert_trends(stored, BACKFILL_TABLE, partition=(AS_OF,))
+    return stored
 
 
 def _contiguous(days: list) -> list[list]:
@@ -612,10 +616,14 @@ def user_item_components(spark: SparkSession, source_dir: str, as_of=None, cfg:
 
 def ngram_pagerank(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """PageRank of n-grams in the graph of n-grams that follow each other within a search key."""
-    occ = _occurrences(spark, source_dir, as_of, cfg).select("id", "pos", "ngram")
-    nxt = occ.select("id", (F.col("pos") - 1).alias("pos"), F.col("ngram").alias("dst"))
-    edges = occ.join(nxt, ["id", "pos"]).select(F.col("ngram").alias("src"), "dst", F.lit(1.0).alias("w"))
-    nodes = occ.select(F.col("ngram").alias("node")).distinct()
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    keys = trends.tokenized_keys(scan_sources(spark, source_dir), Runs.single(resolve_as_of(spark, as_of)), cfg)
+    grams = build_ngrams("tokens", cfg.ngrams_n)
+    # Each n-gram with the one after it; the last of a key has none.
+    follow = F.transform(grams, lambda gram, i: F.struct(gram.alias("src"), F.get(grams, i + 1).alias("dst")))
+    pairs = keys.select(F.inline(follow)).groupBy("src", "dst").agg(F.count("*").cast("double").alias("n")).checkpoint()
+    edges = pairs.where("dst is not null").select("src", "dst", F.col("n").alias("w"))
+    nodes = pairs.select(F.col("src").alias("node")).distinct()
     return graph.pagerank(edges, nodes).select(F.col("node").alias("ngram"), "score")
 
 

@@ -1,13 +1,15 @@
--- Totals, distinct converting users and engagement score per n-gram.
+-- What each user did with each n-gram first, then the n-gram over its users.
+WITH per_user AS (
+  SELECT ngram, user_id, count(*) AS searches, sum(num_click_out_events) AS clicks, sum(num_save_events) AS saves,
+         sum(if(is_image_area, $w_image, 1) * ($w_click * num_click_out_events + $w_save * num_save_events)) AS weight
+  FROM {{search_ngrams}}
+  GROUP BY ngram, user_id
+)
 SELECT ngram,
-       CAST(count(*) AS BIGINT) AS num_search_query_events,
-       CAST(sum(num_click_out_events) AS BIGINT) AS num_click_out_events,
-       CAST(sum(num_save_events) AS BIGINT) AS num_save_events,
-       CAST(count(DISTINCT CASE WHEN num_click_out_events > 0 OR num_save_events > 0 THEN user_id END) AS BIGINT)
-         AS num_converting_users,
-       CAST(sum((num_click_out_events * $w_click + num_save_events * $w_save)
-                * CASE WHEN is_image_area THEN $w_image ELSE 1 END)
-            * count(DISTINCT CASE WHEN num_click_out_events > 0 OR num_save_events > 0 THEN user_id END) AS BIGINT)
-         AS engagement_score
-FROM {{search_ngrams}} o
+       sum(searches)::BIGINT AS num_search_query_events,
+       sum(clicks)::BIGINT AS num_click_out_events,
+       sum(saves)::BIGINT AS num_save_events,
+       count(user_id) FILTER (clicks + saves > 0) AS num_converting_users,
+       (sum(weight) * count(user_id) FILTER (clicks + saves > 0))::BIGINT AS engagement_score
+FROM per_user
 GROUP BY ngram

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from trendlens.sources.store import is_folder
+
 SEARCH_HISTORY = "search_history"
 SEARCH_AREA_HISTORY = "search_area_history"
 CLICK_OUT = "click_out"
@@ -96,16 +98,19 @@ def sources_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> So
     return Sources(**out)
 
 
-def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read one event log as a file stream with its declared schema.
 
-    The stream watches ``location`` for the file ``{name}.parquet`` and for files
-    named ``{name}-*.parquet`` that arrive later, each read once, in later micro-batches.
+    A table that is a folder of Parquet files is watched itself. For a table of one file,
+    the stream watches ``location`` for the file ``{name}.parquet`` and for files named
+    ``{name}-*.parquet`` that arrive later. Each file is read once, at most
+    ``max_files_per_trigger`` of them in a micro-batch.
     """
-    reader = spark.readStream.schema(_stream_schema(spark, location, name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(location)
+    reader = spark.readStream.schema(_stream_schema(spark, location, name)).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, table_path(location, name)):
+        df = reader.parquet(table_path(location, name))
+    else:
+        df = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(location)
     schema = SCHEMAS[name]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -47,12 +47,12 @@ from trendlens.streaming.sinks import BatchTable, apply_batch, merge_sum
 SESSION_GAP_MINUTES = 30
 # Bumped whenever a job's stored state changes shape or meaning, so a new version
 # never resumes from state written by an older one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
-def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Checkpoint and result folder of one job over one source folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def stream_root(spark: SparkSession, job: str, source_dir: str, *parameters: object) -> str:
+    """Checkpoint and result folder of one job over one source folder with the given parameters."""
+    tag = hashlib.sha1(repr((source_dir.rstrip("/"), parameters)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/streams/v{STATE_VERSION}/{job}-{tag}"
 
 
@@ -167,7 +167,7 @@ def stream_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig =
     The stored table is keyed by (ngram, user) with occurrences, so distinct users
     stay exact as rows arrive; the per-n-gram result is one aggregate over it.
     """
-    root = stream_root(spark, "ngram_counts", source_dir)
+    root = stream_root(spark, "ngram_counts", source_dir, cfg)
     table = BatchTable(spark, f"{root}/pairs", "ngram string, user_id string, occurrences bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -182,7 +182,7 @@ def stream_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig =
 
 def stream_hourly_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Bigram occurrences per UTC hour of event time; late rows are added to their own hour."""
-    root = stream_root(spark, "hourly_ngram_counts", source_dir)
+    root = stream_root(spark, "hourly_ngram_counts", source_dir, cfg)
     table = BatchTable(spark, f"{root}/result", "window_start timestamp, ngram string, occurrences bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -338,7 +338,7 @@ def closed_sessions(snapshot: DataFrame, watermark: datetime, gap_minutes: int =
 
 def stream_search_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Search sessions kept as rows stream in; a late row may extend or join sessions already stored."""
-    root = stream_root(spark, "search_sessions", source_dir)
+    root = stream_root(spark, "search_sessions", source_dir, gap_minutes)
     table = BatchTable(spark, f"{root}/sessions", SESSION_SCHEMA)
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(search_stream(spark, source_dir).where(F.col("user_id").isNotNull()), excluded)
@@ -364,7 +364,7 @@ def stream_trending_ngrams(
     from trendlens.plans.jobs import resolve_as_of
 
     at = resolve_as_of(spark, as_of)
-    root = stream_root(spark, f"trending_ngrams-{at:%Y%m%dT%H%M%S}", source_dir)
+    root = stream_root(spark, "trending_ngrams", source_dir, at, cfg)
     landed = {name: BatchTable(spark, f"{root}/landed/{name}", _ddl(name)) for name in EVENT_LOGS}
     result = BatchTable(spark, f"{root}/trends", ", ".join(f"{c} {t}" for c, t in _TREND_TYPES))
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
