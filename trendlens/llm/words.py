@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: A-Z to a-z; every other byte stays, so UTF-8 text is lower-cased in ASCII only.
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,26 +46,33 @@ def sorted_groups(
         yield out
 
 
-_RANDOM = np.random.default_rng(2024)
-_BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+#: Bytes hashed at once; a longer span is hashed on its own.
+_BLOCK = 1 << 20
+_BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_powers = np.ones((2, 1), np.uint64)
+_UP, _DOWN = (np.cumprod(np.concatenate([[1], np.full(_BLOCK, step)]).astype(np.uint64)) for step in (np.uint64(_STEP), np.uint64(pow(_STEP, -1, 1 << 64))))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span of ``data`` (unsigned bytes).
+    """A 64-bit hash of the bytes of each span of ``data`` (unsigned bytes); spans ascend and don't overlap.
 
     A polynomial over random byte values: equal bytes hash equally wherever they stand.
     """
-    global _powers
-    if _powers.shape[1] <= len(data):
-        size = 1 << len(data).bit_length()
-        steps = np.array([[_STEP], [pow(_STEP, -1, 1 << 64)]], np.uint64)
-        _powers = np.cumprod(np.concatenate([np.ones((2, 1), np.uint64), np.repeat(steps, size, axis=1)], axis=1), axis=1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[0, : len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers[1, starts]
-    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (ends - starts).astype(np.uint64)
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(ends, base + _BLOCK, side="right")))
+        part = data[base : ends[last - 1]]
+        if len(part) > _BLOCK:
+            out[first] = xxhash.xxh3_64_intdigest(part.tobytes())
+        else:
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(_BYTE_VALUES[part] * _UP[: len(part)], out=sums[1:])
+            start, end = starts[first:last] - base, ends[first:last] - base
+            hashes = (sums[end] - sums[start]) * _DOWN[start]
+            out[first:last] = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (end - start).astype(np.uint64)
+        first = last
+    return out
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
