@@ -16,6 +16,12 @@ def test_equal_spans_hash_equally_wherever_they_stand():
             assert (hashes[i] == hashes[j]) == (one == other)
 
 
+def test_different_words_at_any_place_hash_differently():
+    text = b"".join(b"%06d " % i for i in range(200_000))
+    starts = np.arange(200_000) * 7
+    assert len(np.unique(span_hashes(np.frombuffer(text, np.uint8), starts, starts + 6))) == 200_000
+
+
 def test_ragged():
     assert ragged(np.array([5, 0, 9]), np.array([2, 0, 3])).tolist() == [5, 6, 9, 10, 11]
     assert ragged(np.zeros(0, int), np.zeros(0, int)).tolist() == []

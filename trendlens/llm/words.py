@@ -50,7 +50,15 @@ def sorted_groups(
 _BLOCK = 1 << 20
 _BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_UP, _DOWN = (np.cumprod(np.concatenate([[1], np.full(_BLOCK, step)]).astype(np.uint64)) for step in (np.uint64(_STEP), np.uint64(pow(_STEP, -1, 1 << 64))))
+
+
+def _powers(step: int) -> np.ndarray:
+    steps = np.full(_BLOCK + 1, step, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_UP, _DOWN = _powers(_STEP), _powers(pow(_STEP, -1, 1 << 64))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
