@@ -16,7 +16,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.words import ragged, slices, span_hashes
 
 #: Fragments whose ids a task keeps, by their hash, before it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -58,27 +58,42 @@ class Codec:
     """Encoder and decoder of one vocabulary file's text."""
 
     def __init__(self, vocabulary: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+        self.vocabulary = vocabulary
         spec = json.loads(vocabulary)
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"] or spec["normalizer"]:
             raise ValueError("a byte-level vocabulary without normalizer and prefix space is needed")
-        of = _byte_of_char()
-        pieces = {i: bytes(of[c] for c in t) for t, i in spec["model"]["vocab"].items()}
-        pieces |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self.cuts = cut_table([p for p in self.pieces if p])
-        self.known: dict[int, bytes] = {}
         # Merging by rank is the same as merging by rule when ids ascend with the rules.
         made = [spec["model"]["vocab"]["".join(m)] for m in spec["model"]["merges"]]
         if made != sorted(set(made)):
             raise ValueError("the ids of merged tokens must ascend in the order of the merges")
-        ranks = {p: i for i, p in enumerate(self.pieces) if p and i not in {t["id"] for t in spec["added_tokens"]}}
-        self.words = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})._core_bpe
+        of = _byte_of_char()
+        pieces = {i: bytes(of[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+        self.special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        pieces |= self.special
+        self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.known: dict[int, bytes] = {}
+
+    # What only encoding needs is made when it is first used.
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.vocabulary)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    @cached_property
+    def words(self):
+        import tiktoken
+
+        ranks = {p: i for i, p in enumerate(self.pieces) if p and i not in self.special}
+        return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})._core_bpe
+
+    @cached_property
+    def cuts(self) -> np.ndarray:
+        return cut_table([p for p in self.pieces if p])
 
     def cut(self, text: bytes) -> np.ndarray:
         """For each position of a text and its end: whether a fragment starts or ends there."""
