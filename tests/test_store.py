@@ -5,7 +5,7 @@ import os
 import pytest
 
 from trendlens.sources.store import TableStore
-from trendlens.streaming.sinks import BatchTable, apply_batch, merge_sum
+from trendlens.streaming.sinks import FAN_IN, BatchTable, totals
 
 
 def test_replace_then_read_latest(spark, tmp_path):
@@ -31,14 +31,23 @@ def test_missing_table(spark, tmp_path):
 
 
 def test_batch_replay_changes_nothing(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path / "b"), "k string, n bigint")
+    table = BatchTable(spark, str(tmp_path / "b"), "k string, n bigint", totals(["k"], ["n"]))
     delta = spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint")
-    assert apply_batch(table, 0, lambda cur: merge_sum(cur, delta, ["k"], ["n"]))
-    assert not apply_batch(table, 0, lambda cur: merge_sum(cur, delta, ["k"], ["n"]))
-    assert apply_batch(table, 1, lambda cur: merge_sum(cur, delta, ["k"], ["n"]))
+    assert table.add(delta, 0)
+    assert not table.add(delta, 0)
+    assert table.add(delta, 1)
     assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 2), (None, 4)], key=str)
 
 
+def test_many_batches_are_merged_and_each_counts_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "b"), "k string, n bigint", totals(["k"], ["n"]))
+    for batch in range(2 * FAN_IN + 3):
+        assert table.add(spark.createDataFrame([("a", batch)], "k string, n bigint").coalesce(1), batch)
+    assert not table.add(spark.createDataFrame([("a", 1)], "k string, n bigint"), 4)
+    assert [(first, last) for first, last, _ in table.parts()] == [(0, 9), (10, 19), (20, 20), (21, 21), (22, 22)]
+    assert [tuple(r) for r in table.read().collect()] == [("a", sum(range(2 * FAN_IN + 3)))]
+
+
 def test_shared_dir_comes_from_the_session(spark):
     from trendlens.sources.store import CHECKPOINT_CONF, shared_dir
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -26,6 +27,16 @@ def utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(_floor_micros(c, MICROS_PER_DAY).cast("int"))
 
 
+def minute_number(c: Column | str) -> Column:
+    """Whole minutes since the epoch."""
+    return _floor_micros(c, MICROS_PER_MINUTE)
+
+
+def utc_hour(c: Column | str) -> Column:
+    """The UTC hour of day, 0 to 23."""
+    return F.pmod(_floor_micros(c, MICROS_PER_HOUR), F.lit(24)).cast("int")
+
+
 def utc_hour_start(c: Column | str) -> Column:
     """The instant at the start of the UTC hour holding ``c``."""
     return F.timestamp_micros(_floor_micros(c, MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR))

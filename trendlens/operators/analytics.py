@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.runs import to_utc
 from trendlens.functions.text import has_non_ascii_letter, is_blank, raw_tokens, tokenize, trim_unicode
-from trendlens.functions.time import utc_date, utc_hour_start
+from trendlens.functions.time import minute_number, utc_date
 from trendlens.operators.ngrams import explode_ngrams
 from trendlens.operators.scoring import converted, top_k
 from trendlens.operators.searches import exclude_users, unified_searches
@@ -105,59 +105,59 @@ def session_rows(sources: Sources) -> DataFrame:
     return exclude_users(rows, sources.excluded_user_ids).select("user_id", "created_at", "is_image_area", "text")
 
 
-def sessionize(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Assign ``session_start`` to each row: a new session starts when the gap to the user's previous row exceeds the limit.
+def searches_at(rows: DataFrame) -> DataFrame:
+    """Rows of one user, time and text as one row with their number and the number of area searches among them."""
+    return rows.groupBy("user_id", "created_at", "text").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_image_area")).alias("area_rows")
+    )
+
+
+def session_starts(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The session that each (user, time) belongs to; a new one starts when the gap to the user's previous time exceeds the limit.
 
-    Rows are windowed per (user, time bucket), so a heavy user spreads over many
-    tasks. What crosses bucket edges (the previous row's time, the open session's
-    start) is carried with a second, much smaller window over per-bucket summaries.
+    Only distinct times are windowed, per user and minute, so a heavy user spreads over many tasks. What crosses minutes
+    (the previous time, the start of the open session) is carried by a second window over one row for each minute.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    b = rows.withColumn("__bucket", utc_hour_start("created_at"))
-    w_in = Window.partitionBy("user_id", "__bucket").orderBy("created_at")
-    marked = b.withColumn("__prev", F.lag("created_at").over(w_in)).withColumn(
-        "__intra_start", F.col("__prev").isNotNull() & (F.col("created_at") > F.col("__prev") + gap)
+    times = rows.select("user_id", "created_at").distinct().withColumn("__minute", minute_number("created_at"))
+    w_in = Window.partitionBy("user_id", "__minute").orderBy("created_at")
+    marked = times.withColumn(
+        "__start", F.when(F.col("created_at") > F.lag("created_at").over(w_in) + gap, F.col("created_at"))
     )
-    buckets = marked.groupBy("user_id", "__bucket").agg(
-        F.min("created_at").alias("__first"),
-        F.max("created_at").alias("__last"),
-        F.max(F.when(F.col("__intra_start"), F.col("created_at"))).alias("__last_intra_start"),
+    minutes = marked.groupBy("user_id", "__minute").agg(
+        F.min("created_at").alias("__first"), F.max("created_at").alias("__last"), F.max("__start").alias("__last_start")
     )
-    w_b = Window.partitionBy("user_id").orderBy("__bucket")
-    prev_last = F.lag("__last").over(w_b)
-    buckets = buckets.withColumn(
-        "__starts_at_first", prev_last.isNull() | (F.col("__first") > prev_last + gap)
-    ).withColumn(
-        "__own_last_start",
-        F.greatest(F.col("__last_intra_start"), F.when(F.col("__starts_at_first"), F.col("__first"))),
-    ).withColumn(
-        "__carried", F.max("__own_last_start").over(w_b.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(
+    w_m = Window.partitionBy("user_id").orderBy("__minute")
+    before = F.lag("__last").over(w_m)
+    minutes = minutes.withColumn("__opens", F.when(before.isNull() | (F.col("__first") > before + gap), F.col("__first")))
+    minutes = minutes.withColumn("__newest", F.greatest("__last_start", "__opens")).select(
         "user_id",
-        "__bucket",
-        F.when(F.col("__starts_at_first"), F.col("__first")).otherwise(F.col("__carried")).alias("__bucket_session"),
+        "__minute",
+        F.coalesce("__opens", F.max("__newest").over(w_m.rowsBetween(Window.unboundedPreceding, -1))).alias("__open_session"),
     )
-    joined = marked.join(buckets, ["user_id", "__bucket"])
-    # A range frame takes in rows with the same time, so tied rows share a session
-    # whatever order the sort left them in.
-    w_run = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.max(F.when(F.col("__intra_start"), F.col("created_at"))).over(w_run)
-    return joined.withColumn("session_start", F.coalesce(running, F.col("__bucket_session"))).drop(
-        "__bucket", "__prev", "__intra_start", "__bucket_session"
+    newest = F.max("__start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return marked.withColumn("__newest", newest).join(minutes, ["user_id", "__minute"]).select(
+        "user_id", "created_at", F.coalesce("__newest", "__open_session").alias("session_start")
     )
 
 
+def sessionize(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Add ``session_start`` to rows of known users."""
+    return rows.join(session_starts(rows, gap_minutes), ["user_id", "created_at"])
+
+
 def summarize_sessions(sessionized: DataFrame) -> DataFrame:
+    """One row per session from the sessionized rows of ``searches_at``."""
     return sessionized.groupBy("user_id", "session_start").agg(
         F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_image_area")).alias("area_rows"),
+        F.sum("rows").alias("rows"),
+        F.sum("area_rows").alias("area_rows"),
         F.count_distinct("text").alias("texts"),
     )
 
 
 def user_search_sessions(sources: Sources, gap_minutes: int = 30) -> DataFrame:
-    return summarize_sessions(sessionize(session_rows(sources), gap_minutes)).select(
+    return summarize_sessions(sessionize(searches_at(session_rows(sources)), gap_minutes)).select(
         "user_id", "session_start", "session_end", "rows", "area_rows", "texts"
     )
 

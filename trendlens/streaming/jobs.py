@@ -1,10 +1,10 @@
 """Streaming versions of the log analyses.
 
 Each job reads the logs as file streams (new Parquet files dropped next to the
-existing ones arrive as new micro-batches), keeps its result in ``BatchTable``
-snapshots written from ``foreachBatch``, and keeps its progress in a checkpoint
+existing ones arrive as new micro-batches), adds what each micro-batch contributes to
+a ``BatchTable`` from ``foreachBatch``, and keeps its progress in a checkpoint
 under the shared folder. A stopped job restarts from its checkpoint; a replayed
-micro-batch finds its snapshot already committed and changes nothing, so rows are
+micro-batch finds its part already committed and changes nothing, so rows are
 neither lost nor counted twice. Late rows are merged into their own keys; nothing
 is dropped by a watermark, because every row must count however late it arrives.
 
@@ -15,7 +15,7 @@ The job functions run the stream until all available input is processed
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,10 +25,10 @@ from trendlens.config import TrendConfig
 from trendlens.functions.runs import to_utc
 from trendlens.functions.text import is_blank, ngram_structs, normalize_query, search_key, tokenize
 from trendlens.functions.time import utc_date, utc_hour_start
-from trendlens.operators.analytics import summarize_sessions, sessionize
+from trendlens.operators.analytics import searches_at, sessionize, summarize_sessions
 from trendlens.operators.scoring import TREND_COLUMNS
 from trendlens.plans import trends
-from trendlens.sources.store import shared_dir
+from trendlens.sources.store import TableStore, default_store, shared_dir
 from trendlens.sources.tables import (
     CLICK_OUT,
     EVENT_LOGS,
@@ -42,12 +42,13 @@ from trendlens.sources.tables import (
     read_stream,
     read_table,
 )
-from trendlens.streaming.sinks import BatchTable, apply_batch, merge_sum
+from trendlens.streaming.sinks import BatchTable, totals
 
 SESSION_GAP_MINUTES = 30
+CLOSED_SESSIONS = "closed_search_sessions"
 # Bumped whenever a job's stored state changes shape or meaning, so a new version
 # never resumes from state written by an older one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def stream_root(spark: SparkSession, job: str, source_dir: str, *parameters: object) -> str:
@@ -151,11 +152,10 @@ def _bigrams(rows: DataFrame, cfg: TrendConfig) -> DataFrame:
 def stream_latest_event_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest event time and rows read per log, kept as the logs stream in."""
     root = stream_root(spark, "latest_event_times", source_dir)
-    table = BatchTable(spark, f"{root}/result", "source string, max_created_at timestamp, rows bigint")
+    table = BatchTable(spark, f"{root}/result", "source string, max_created_at timestamp, rows bigint", totals(["source"], ["rows"], maxs=["max_created_at"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("source").agg(F.max("created_at").alias("max_created_at"), F.count(F.lit(1)).alias("rows"))
-        apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["source"], ["rows"], maxs=["max_created_at"]))
+        table.add(batch.groupBy("source").agg(F.max("created_at").alias("max_created_at"), F.count(F.lit(1)).alias("rows")), batch_id)
 
     _foreach(log_stream(spark, source_dir).select("source", "created_at"), root, handle)
     return table.read().select("source", "max_created_at", "rows")
@@ -168,11 +168,10 @@ def stream_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig =
     stay exact as rows arrive; the per-n-gram result is one aggregate over it.
     """
     root = stream_root(spark, "ngram_counts", source_dir, cfg)
-    table = BatchTable(spark, f"{root}/pairs", "ngram string, user_id string, occurrences bigint")
+    table = BatchTable(spark, f"{root}/pairs", "ngram string, user_id string, occurrences bigint", totals(["ngram", "user_id"], ["occurrences"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = _bigrams(batch, cfg).groupBy("ngram", "user_id").agg(F.count(F.lit(1)).alias("occurrences"))
-        apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["ngram", "user_id"], ["occurrences"]))
+        table.add(_bigrams(batch, cfg).groupBy("ngram", "user_id").agg(F.count(F.lit(1)).alias("occurrences")), batch_id)
 
     _foreach(clean_search_stream(spark, source_dir).select("user_id", "text"), root, handle)
     return table.read().groupBy("ngram").agg(
@@ -183,15 +182,13 @@ def stream_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig =
 def stream_hourly_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Bigram occurrences per UTC hour of event time; late rows are added to their own hour."""
     root = stream_root(spark, "hourly_ngram_counts", source_dir, cfg)
-    table = BatchTable(spark, f"{root}/result", "window_start timestamp, ngram string, occurrences bigint")
+    table = BatchTable(
+        spark, f"{root}/result", "window_start timestamp, ngram string, occurrences bigint", totals(["window_start", "ngram"], ["occurrences"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (
-            _bigrams(batch, cfg)
-            .groupBy(utc_hour_start("created_at").alias("window_start"), "ngram")
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-        )
-        apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["window_start", "ngram"], ["occurrences"]))
+        per_hour = _bigrams(batch, cfg).groupBy(utc_hour_start("created_at").alias("window_start"), "ngram")
+        table.add(per_hour.agg(F.count(F.lit(1)).alias("occurrences")), batch_id)
 
     _foreach(clean_search_stream(spark, source_dir).select("created_at", "text"), root, handle)
     return table.read()
@@ -201,18 +198,19 @@ def stream_first_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest click-out and save per (log, user, item) and their row counts, upserted per micro-batch."""
     root = stream_root(spark, "first_conversions", source_dir)
     table = BatchTable(
-        spark, f"{root}/result", "source string, user_id string, item_id string, created_at timestamp, events bigint"
+        spark,
+        f"{root}/result",
+        "source string, user_id string, item_id string, created_at timestamp, events bigint",
+        totals(["source", "user_id", "item_id"], ["events"], mins=["created_at"]),
     )
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(log_stream(spark, source_dir, (CLICK_OUT, SAVED)).select("source", "created_at", "user_id", "item_id"), excluded)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("source", "user_id", "item_id").agg(
+        firsts = batch.groupBy("source", "user_id", "item_id").agg(
             F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("events")
         )
-        apply_batch(
-            table, batch_id, lambda cur: merge_sum(cur, delta, ["source", "user_id", "item_id"], ["events"], mins=["created_at"])
-        )
+        table.add(firsts, batch_id)
 
     _foreach(rows, root, handle)
     return table.read().select("source", "user_id", "item_id", "created_at", "events")
@@ -247,17 +245,17 @@ def stream_daily_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = stream_root(spark, "daily_funnel", source_dir)
     cols = ", ".join(f"{name} bigint" for name in EVENT_LOGS)
-    table = BatchTable(spark, f"{root}/per_user", f"day date, user_id string, {cols}")
+    table = BatchTable(spark, f"{root}/per_user", f"day date, user_id string, {cols}", totals(["day", "user_id"], EVENT_LOGS))
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(log_stream(spark, source_dir), excluded)
     is_search = F.col("source").isin(SEARCH_HISTORY, SEARCH_AREA_HISTORY)
     rows = rows.where(~is_search | (F.col("user_id").isNotNull() & ~is_blank("text")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(utc_date("created_at").alias("day"), "user_id").agg(
+        per_user = batch.groupBy(utc_date("created_at").alias("day"), "user_id").agg(
             *[F.count_if(F.col("source") == name).alias(name) for name in EVENT_LOGS]
         )
-        apply_batch(table, batch_id, lambda cur: merge_sum(cur, delta, ["day", "user_id"], list(EVENT_LOGS)))
+        table.add(per_user, batch_id)
 
     _foreach(rows.select("source", "created_at", "user_id"), root, handle)
     return funnel_by_day(table.read())
@@ -268,58 +266,40 @@ SESSION_SCHEMA = (
 )
 
 
-def _merge_sessions(current: DataFrame, batch: DataFrame, gap_minutes: int) -> DataFrame:
-    """New snapshot: sessions of users in the batch re-merged with the batch's rows; others kept.
+def batch_sessions(batch: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions of one batch's rows (kind 'S') and each one's distinct texts (kind 'T')."""
+    marked = sessionize(searches_at(batch), gap_minutes)
+    texts = marked.where(F.col("text").isNotNull()).select("user_id", "session_start", "text").distinct()
+    return _session_parts(summarize_sessions(marked), texts)
+
+
+def _session_parts(sessions: DataFrame, texts: DataFrame) -> DataFrame:
+    both = sessions.drop("texts").withColumn("kind", F.lit("S")).unionByName(texts.withColumn("kind", F.lit("T")), allowMissingColumns=True)
+    return both.select("kind", "user_id", "session_start", "session_end", "rows", "area_rows", "text")
+
 
-    Sessions are intervals, and a user's intervals are few (bounded by the time span
-    over the gap), so the per-user window over them stays small. Text rows (kind
-    'T') keep each session's distinct texts so their count stays exact after merges.
+def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join the sessions of several batches where they overlap or the gap between them is within the limit.
+
+    A user's sessions are few (bounded by the time span over the gap), so the windows per user stay small.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    marked = sessionize(batch, gap_minutes)
-    new_sessions = summarize_sessions(marked).select("user_id", "session_start", "session_end", "rows", "area_rows")
-    new_texts = marked.where(F.col("text").isNotNull()).select("user_id", "session_start", "text").distinct()
-    users = batch.select("user_id").distinct()
-
-    sessions = current.where(F.col("kind") == "S")
-    texts = current.where(F.col("kind") == "T")
-    touched = sessions.join(users, "user_id", "left_semi").select("user_id", "session_start", "session_end", "rows", "area_rows")
-    intervals = touched.unionByName(new_sessions)
     w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    grouped = intervals.withColumn("__new", F.when(reach.isNull() | (F.col("session_start") > reach + gap), 1).otherwise(0)).withColumn(
-        "__grp", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    grouped = grouped.withColumn("__start", F.min("session_start").over(Window.partitionBy("user_id", "__grp")))
-    merged = grouped.groupBy("user_id", "__start").agg(
+    opens = F.when(reach.isNull() | (F.col("session_start") > reach + gap), F.col("session_start"))
+    found = parts.where(F.col("kind") == "S").withColumn("__opens", opens)
+    found = found.withColumn("__start", F.max("__opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = found.groupBy("user_id", F.col("__start").alias("session_start")).agg(
         F.max("session_end").alias("session_end"), F.sum("rows").alias("rows"), F.sum("area_rows").alias("area_rows")
-    ).withColumnRenamed("__start", "session_start")
-    remap = grouped.select("user_id", "session_start", "__start").distinct()
-    moved_texts = (
-        texts.join(users, "user_id", "left_semi").select("user_id", "session_start", "text").unionByName(new_texts)
-        .join(remap, ["user_id", "session_start"])
-        .select("user_id", F.col("__start").alias("session_start"), "text")
-        .distinct()
-    )
-    untouched = current.join(users, "user_id", "left_anti")
-    fresh_s = merged.select(
-        F.lit("S").alias("kind"), "user_id", "session_start", "session_end", "rows", "area_rows", F.lit(None).cast("string").alias("text")
-    )
-    fresh_t = moved_texts.select(
-        F.lit("T").alias("kind"),
-        "user_id",
-        "session_start",
-        F.lit(None).cast("timestamp").alias("session_end"),
-        F.lit(None).cast("bigint").alias("rows"),
-        F.lit(None).cast("bigint").alias("area_rows"),
-        "text",
     )
-    return untouched.unionByName(fresh_s).unionByName(fresh_t)
+    moved = found.select("user_id", "session_start", "__start").distinct()
+    texts = parts.where(F.col("kind") == "T").select("user_id", "session_start", "text").join(moved, ["user_id", "session_start"])
+    return _session_parts(merged, texts.select("user_id", F.col("__start").alias("session_start"), "text").distinct())
 
 
-def session_result(snapshot: DataFrame) -> DataFrame:
-    sessions = snapshot.where(F.col("kind") == "S")
-    texts = snapshot.where(F.col("kind") == "T").groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("texts"))
+def session_result(parts: DataFrame) -> DataFrame:
+    sessions = parts.where(F.col("kind") == "S")
+    texts = parts.where(F.col("kind") == "T").groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("texts"))
     return sessions.join(texts, ["user_id", "session_start"], "left").select(
         "user_id",
         "session_start",
@@ -330,30 +310,38 @@ def session_result(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def closed_sessions(snapshot: DataFrame, watermark: datetime, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions that no row up to ``watermark`` can extend any more."""
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    return session_result(snapshot).where(F.col("session_end") + gap < F.lit(to_utc(watermark)).cast("timestamp"))
+def closed_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions that no row later than the newest one seen can extend."""
+    newest = sessions.select(F.max("session_end")).scalar()
+    return sessions.where(F.col("session_end") + F.make_dt_interval(mins=F.lit(gap_minutes)) < newest)
+
 
+def stream_search_sessions(
+    spark: SparkSession, source_dir: str, gap_minutes: int = SESSION_GAP_MINUTES, closed: TableStore | None = None
+) -> DataFrame:
+    """Search sessions kept as rows stream in; a late row may extend or join sessions already stored.
 
-def stream_search_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Search sessions kept as rows stream in; a late row may extend or join sessions already stored."""
+    When the input is used up, the sessions closed so far replace the table ``closed_search_sessions`` of ``closed``
+    (by default in the job's own folder).
+    """
     root = stream_root(spark, "search_sessions", source_dir, gap_minutes)
-    table = BatchTable(spark, f"{root}/sessions", SESSION_SCHEMA)
+    table = BatchTable(spark, f"{root}/sessions", SESSION_SCHEMA, lambda parts: merge_sessions(parts, gap_minutes))
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(search_stream(spark, source_dir).where(F.col("user_id").isNotNull()), excluded)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, batch_id, lambda cur: _merge_sessions(cur, batch, gap_minutes))
+        table.add(batch_sessions(batch, gap_minutes), batch_id)
 
     _foreach(rows.select("user_id", "created_at", "is_image_area", "text"), root, handle)
-    return session_result(table.read())
+    sessions = session_result(table.read())
+    (closed or TableStore(spark, root)).replace(closed_sessions(sessions, gap_minutes), CLOSED_SESSIONS)
+    return sessions
 
 
 def stream_trending_ngrams(
     spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()
 ) -> DataFrame:
-    """The trend table refreshed after every micro-batch from the window's rows landed so far.
+    """The stored trend table for ``cfg``, refreshed after every micro-batch from the window's rows landed so far.
 
     Each micro-batch lands the rows of each log that fall inside its window
     (searches 24 h, conversions 48 h before ``as_of``, no upper bound), then the
@@ -366,54 +354,29 @@ def stream_trending_ngrams(
     at = resolve_as_of(spark, as_of)
     root = stream_root(spark, "trending_ngrams", source_dir, at, cfg)
     landed = {name: BatchTable(spark, f"{root}/landed/{name}", _ddl(name)) for name in EVENT_LOGS}
-    result = BatchTable(spark, f"{root}/trends", ", ".join(f"{c} {t}" for c, t in _TREND_TYPES))
+    store = default_store(spark)
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
-    search_start = F.lit(to_utc(at) - _hours(cfg.lookback_hours)).cast("timestamp")
-    conv_start = F.lit(to_utc(at) - _hours(cfg.attribution_lookback_hours)).cast("timestamp")
+    search_start = F.lit(to_utc(at) - timedelta(hours=cfg.lookback_hours)).cast("timestamp")
+    conv_start = F.lit(to_utc(at) - timedelta(hours=cfg.attribution_lookback_hours)).cast("timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if result.has_batch(batch_id):
-            return
         for name in EVENT_LOGS:
             start = search_start if name in IMAGE_COLUMN else conv_start
             part = batch.where((F.col("source") == name) & (F.col("created_at") >= start))
             cols = [f.name for f in SCHEMAS[name].fields]
             renamed = part.withColumn(IMAGE_COLUMN[name], F.col("search_image_url")) if name in IMAGE_COLUMN else part
-            if not landed[name].has_batch(batch_id):
-                landed[name].write(renamed.select(*cols), batch_id)
-        sources = Sources(**{name: _read_all(landed[name]) for name in EVENT_LOGS}, excluded_user_ids=excluded)
-        result.write(trends.trending_ngrams(sources, at, cfg), batch_id)
-
-    _foreach(log_stream(spark, source_dir), root, handle)
-    return result.read().select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
+            landed[name].add(renamed.select(*cols), batch_id)
+        store.replace(landed_trends(), cfg.table_name)
 
+    def landed_trends() -> DataFrame:
+        sources = Sources(**{name: landed[name].read() for name in EVENT_LOGS}, excluded_user_ids=excluded)
+        return trends.trending_ngrams(sources, at, cfg)
 
-_TREND_TYPES = (
-    ("ngram", "string"),
-    ("num_search_query_events", "bigint"),
-    ("num_click_out_events", "bigint"),
-    ("num_save_events", "bigint"),
-    ("num_converting_users", "bigint"),
-    ("engagement_score", "bigint"),
-    ("normalized_score", "double"),
-)
-
-
-def _hours(h: int):
-    from datetime import timedelta
-
-    return timedelta(hours=h)
+    _foreach(log_stream(spark, source_dir), root, handle)
+    # Another run may have replaced the table since this stream last had input.
+    current = spark.read.parquet(store.replace(landed_trends(), cfg.table_name))
+    return current.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
 
 
 def _ddl(name: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-
-
-def _read_all(table: BatchTable) -> DataFrame:
-    """Union of every committed batch of an append-only table (one attempt per batch)."""
-    paths = {}
-    for batch_id, child in table.committed():
-        paths.setdefault(batch_id, f"{table.path}/{child}")
-    if not paths:
-        return table.spark.createDataFrame([], table.schema)
-    return table.spark.read.schema(table.schema).parquet(*paths.values())
