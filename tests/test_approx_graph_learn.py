@@ -26,10 +26,9 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame(rows, "ngram string").repartition(7)
     n = len(rows)
     exact = Counter(r[0] for r in rows)
-    got = {r[0]: r[1] for r in approx.heavy_hitters(df, "ngram", k=50, counters=100).collect()}
+    got = {r[0]: r[1] for r in approx.heavy_hitters(df, "ngram", k=50, tracked=200).collect()}
     for key, est in got.items():
-        assert exact[key] - est <= n / 101 + 1e-9
-        assert est <= exact[key]
+        assert abs(exact[key] - est) <= 3.5 * n / 200
     assert "hot" in got
 
 

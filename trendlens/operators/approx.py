@@ -2,17 +2,12 @@
 
 - distinct users: HyperLogLog sketches (``hll_sketch_agg``), merged map-side, so no
   shuffle by (key, user) is needed;
-- heavy hitters: a Misra-Gries summary per task, merged by key;
+- heavy hitters: a frequent-items sketch per task, merged (``approx_top_k``);
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,53 +48,10 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def _misra_gries(counters: int):
-    """Per-task summary: exact counts of the task's keys reduced to at most ``counters`` keys.
+def heavy_hitters(keys: DataFrame, key: str, k: int = 50, tracked: int = 20_000) -> DataFrame:
+    """Up to k keys with the largest estimated counts, each off by at most 3.5 * rows / tracked.
 
-    Subtracting the (counters + 1)-th largest count from every count and keeping the
-    positive ones is the Misra-Gries summary of the task's stream: each estimate
-    undercounts by at most (task rows) / (counters + 1).
+    One pass over the rows: every task keeps a frequent-items sketch of bounded size, and the sketches are merged.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["key"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        if counts is None or counts.empty:
-            return
-        counts = _reduce(counts, counters)
-        yield pd.DataFrame({"key": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-# Python workers need not have this package installed: the per-task summary
-# functions travel with the job by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def heavy_hitters(keys: DataFrame, key: str, k: int = 50, counters: int = 2000) -> DataFrame:
-    """Up to k keys with the largest estimated counts, each underestimated by at most N / (counters + 1).
-
-    One pass over the rows: every task emits at most ``counters`` keys, and the
-    summaries are merged by summing per key, which keeps the same error bound.
-    """
-    summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count long"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("key")).limit(k).select(
-        F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimate")
-    )
+    top = keys.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias(key, "estimate"))

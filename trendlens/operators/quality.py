@@ -146,21 +146,20 @@ def _as_text(col: F.Column, typ: str) -> F.Column:
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Row, NULL and exact distinct counts with min and max per column.
 
-    Each column is its own small aggregate over a scan of that column alone (Parquet
-    reads just that column), so no row is copied once per column the way several
-    distinct counts in one aggregate would copy it; the per-column results are
-    unioned into one job.
+    Each column is its own job part over a scan of that column alone. Its values are counted first (hash aggregation,
+    map-side), and only the distinct ones meet the string minimum and maximum, so no column is sorted.
     """
     parts = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        value = F.col("value")
+        values = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
-            df.select(f.name).agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(c.isNull()).alias("null_count"),
-                F.count_distinct(c).alias("distinct_count"),
-                _as_text(F.min(c), f.dataType.simpleString()).alias("min_value"),
-                _as_text(F.max(c), f.dataType.simpleString()).alias("max_value"),
+            values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count(value).alias("distinct_count"),
+                _as_text(F.min(value), f.dataType.simpleString()).alias("min_value"),
+                _as_text(F.max(value), f.dataType.simpleString()).alias("max_value"),
             ).select(
                 F.lit(table).alias("table"),
                 F.lit(f.name).alias("column"),

@@ -565,7 +565,7 @@ def approx_converting_users(spark: SparkSession, source_dir: str, as_of=None, cf
 
 
 def approx_top_ngrams(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig(), k: int = 50) -> DataFrame:
-    """Heavy-hitter n-grams by occurrences in one pass, each estimate within N / 2001 of the exact count."""
+    """Heavy-hitter n-grams by occurrences in one pass, each estimate within 0.02 % of all occurrences of the exact count."""
     return approx.heavy_hitters(_occurrences(spark, source_dir, as_of, cfg).select("ngram"), "ngram", k=k)
 
 
@@ -645,11 +645,10 @@ def query_embeddings(spark: SparkSession, source_dir: str, cfg: TrendConfig = Tr
 def ngram_topic_clusters(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Themes among the trending n-grams from the tokens and users they share."""
     src = scan_sources(spark, source_dir)
-    runs = Runs.single(resolve_as_of(spark, as_of))
-    keys = trends.tokenized_keys(src, runs, cfg)
-    occ = explode_ngrams(keys.drop("text"), cfg.ngrams_n)
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    keys = trends.tokenized_keys(src, Runs.single(resolve_as_of(spark, as_of)), cfg)
     top = trends.trending_ngrams(src, resolve_as_of(spark, as_of), cfg)
-    return learn.topic_clusters(top, occ, keys, k=6)
+    return learn.topic_clusters(top, keys, cfg.ngrams_n, k=6)
 
 
 def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
