@@ -32,9 +32,14 @@ def minute_number(c: Column | str) -> Column:
     return _floor_micros(c, MICROS_PER_MINUTE)
 
 
+def utc_hour_number(c: Column | str) -> Column:
+    """Whole hours since the epoch."""
+    return _floor_micros(c, MICROS_PER_HOUR)
+
+
 def utc_hour(c: Column | str) -> Column:
     """The UTC hour of day, 0 to 23."""
-    return F.pmod(_floor_micros(c, MICROS_PER_HOUR), F.lit(24)).cast("int")
+    return F.pmod(utc_hour_number(c), F.lit(24)).cast("int")
 
 
 def utc_hour_start(c: Column | str) -> Column:

@@ -102,7 +102,7 @@ def daily_search_funnel(sources: Sources) -> DataFrame:
 def session_rows(sources: Sources) -> DataFrame:
     """Search rows that sessionization reads: known, non-excluded users, blank texts included."""
     rows = unified_searches(sources).where(F.col("user_id").isNotNull())
-    return exclude_users(rows, sources.excluded_user_ids).select("user_id", "created_at", "is_image_area", "text")
+    return exclude_users(rows, sources.excluded_user_ids).select("user_id", "created_at", "item_id", "is_image_area", "text")
 
 
 def searches_at(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def attribute_saves(searches: DataFrame, first_saves: DataFrame) -> DataFrame:
     return _attribute_first(searches, first_saves, "saved")
 
 
-def rollup_searches(attributed_rows: DataFrame) -> DataFrame:
-    """One row per search key (and run) with the number of its rows credited with a click and with a save.
+def rollup_searches(attributed_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per search key (and run, and value of the columns ``within``) with the number of its rows credited with a click and with a save.
 
     user_id and text are the smallest among the key's rows (they differ only when a
     field contains the separator); the key is an area search if any row is.
@@ -94,7 +96,7 @@ def rollup_searches(attributed_rows: DataFrame) -> DataFrame:
     map-side, so a heavily repeated search collapses before the shuffle); only the
     reduced rows meet the string minimum, which Spark computes by sorting.
     """
-    keys = [*run_keys(attributed_rows), "id"]
+    keys = [*run_keys(attributed_rows), *within, "id"]
     per_variant = attributed_rows.groupBy(*keys, "user_id", "text").agg(
         F.max("is_image_area").alias("is_image_area"),
         F.count_if(F.col("clicked")).alias("num_click_out_events"),

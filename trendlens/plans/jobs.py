@@ -24,7 +24,7 @@ from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
 from trendlens.functions.text import build_ngrams, tokenize
 from trendlens.functions.time import utc_date
-from trendlens.operators import analytics, approx, graph, learn, quality, report
+from trendlens.operators import analytics, approx, forecast, graph, journeys, learn, quality, report, spelling
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
@@ -556,6 +556,75 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# ---------------------------------------------------------------- from searches to conversions and other searches
+
+
+def trends_by_hour_of_day(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Score of each n-gram by the UTC hour it was searched in, to see when phrases peak."""
+    return trends.trends_by_hour(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
+
+
+def trend_settlement(spark: SparkSession, source_dir: str, as_of=None, settle_hours: int = 24, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """How a published top list shifts once the next day's conversions count; by default the run one settling time ago."""
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    at = to_utc(as_of) if as_of is not None else resolve_as_of(spark) - timedelta(hours=settle_hours)
+    return trends.trend_settlement(scan_sources(spark, source_dir), at, settle_hours, cfg)
+
+
+def ngram_lifecycle(spark: SparkSession, source_dir: str, first=None, last=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """First and last day of each n-gram in the daily top lists, and its number of days; by default over two weeks.
+
+    Lists that the backfill has stored are read; only missing days are built.
+    """
+    last = to_utc(last) if last is not None else resolve_as_of(spark)
+    first = to_utc(first) if first is not None else last - timedelta(days=13)
+    day = utc_date(F.col(AS_OF))
+    return trends_backfill_daily(spark, source_dir, first, last, cfg, resume=True).groupBy("ngram").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("days_listed")
+    )
+
+
+def ngram_item_conversions(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """The listings that the searches for each n-gram led to."""
+    rows = _credited(spark, source_dir, as_of, cfg)
+    return journeys.ngram_item_conversions(rows, cfg.ngrams_n, cfg.minimum_token_length, cfg.stop_words)
+
+
+def query_reformulations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What people search next within a session after a given query."""
+    return journeys.query_reformulations(analytics.session_rows(scan_sources(spark, source_dir)))
+
+
+def session_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each search session ended in a click-out or a save, with the day's share of such sessions."""
+    src = scan_sources(spark, source_dir)
+    return journeys.session_conversion_funnel(analytics.session_rows(src), src)
+
+
+def conversion_last_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each click-out and save with the latest earlier search that showed the listing."""
+    return journeys.conversion_last_searches(_all_clean_rows(spark, source_dir), scan_sources(spark, source_dir))
+
+
+def misspelled_token_pairs(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Search words of all times that are one typing slip apart, the rarer one first."""
+    keys = analytics.collapse_keys(_all_clean_rows(spark, source_dir), [])
+    words = keys.select(F.explode(tokenize("text", cfg.minimum_token_length, cfg.stop_words)).alias("word"))
+    return spelling.misspelled_pairs(words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def ngram_demand_forecast(spark: SparkSession, source_dir: str, day=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """How many people will search each n-gram on ``day``, from the searches before it.
+
+    By default that is the last full day, so that the forecast can be held against what happened.
+    """
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    day = to_utc(day if day is not None else resolve_as_of(spark) - timedelta(days=1)).date()
+    rows = _all_clean_rows(spark, source_dir).where(F.col("created_at") < F.lit(to_utc(day)).cast("timestamp"))
+    daily = analytics.ngram_daily_stats(rows, cfg.ngrams_n, cfg.minimum_token_length, cfg.stop_words)
+    return forecast.forecast_users(daily, day)
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 

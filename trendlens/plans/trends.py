@@ -16,18 +16,19 @@ away by the optimizer.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig
-from trendlens.functions.runs import AS_OF, Runs, run_keys
+from trendlens.functions.runs import AS_OF, Runs, run_keys, to_utc
+from trendlens.functions.time import utc_hour
 from trendlens.operators.attribution import attribute_conversions, first_conversions, rollup_searches
 from trendlens.operators.ngrams import explode_ngrams, search_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, ngram_stats, normalize_scores, top_k
 from trendlens.operators.searches import clean_search_rows
-from trendlens.sources.tables import Sources
+from trendlens.sources.tables import CLICK_OUT, SAVED, SEARCH_AREA_HISTORY, SEARCH_HISTORY, Sources
 
 
 def credited_search_rows(sources: Sources, runs: Runs, cfg: TrendConfig) -> DataFrame:
@@ -74,3 +75,45 @@ def trending_ngrams(sources: Sources, as_of: datetime | str, cfg: TrendConfig =
     """The flagship query: the seven trend columns of one run, by descending score."""
     rows = trend_rows(sources, Runs.single(as_of, cut=cut), cfg)
     return rows.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
+
+
+def trends_by_hour(sources: Sources, as_of: datetime | str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Occurrences and score of every n-gram per UTC hour of day, next to its score over the whole window.
+
+    A search key counts once in each hour it was searched in.
+    """
+    rows = credited_search_rows(sources, Runs.single(as_of), cfg).withColumn("hour", utc_hour("created_at"))
+
+    def scores(keys: DataFrame, by: Sequence[str]) -> DataFrame:
+        tokens = search_tokens(keys, cfg.minimum_token_length, cfg.stop_words).drop("text")
+        return ngram_stats(explode_ngrams(tokens, cfg.ngrams_n), cfg, keys=by)
+
+    hourly = scores(rollup_searches(rows, within=["hour"]), ["ngram", "hour"])
+    whole = scores(rollup_searches(rows), ["ngram"]).select("ngram", F.col("engagement_score").alias("window_score"))
+    return hourly.join(whole, "ngram").select("ngram", "hour", "num_search_query_events", "engagement_score", "window_score")
+
+
+def trend_settlement(sources: Sources, as_of: datetime | str, settle_hours: int = 24, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """Ranks and scores of a run's top k as published at ``as_of`` and with the conversions of the ``settle_hours`` after it.
+
+    Both runs take the same searches, those before ``as_of``. The scores are checkpointed, as both lists read them.
+    """
+    at = to_utc(as_of)
+    until = lambda df, end: df.where(F.col("created_at") < F.lit(end).cast("timestamp"))
+    searches = {name: until(sources.log(name), at) for name in (SEARCH_HISTORY, SEARCH_AREA_HISTORY)}
+
+    def scores(end: datetime, name: str) -> DataFrame:
+        seen = sources.replace(**searches, **{log: until(sources.log(log), end) for log in (CLICK_OUT, SAVED)})
+        return ngram_stats(ngram_occurrences(seen, Runs.single(at), cfg), cfg).select("ngram", F.col("engagement_score").alias(f"{name}_score"))
+
+    both = scores(at, "published").join(scores(at + timedelta(hours=settle_hours), "settled"), "ngram").checkpoint()
+
+    def ranks(name: str) -> DataFrame:
+        best = top_k(both, cfg.top_k, score=f"{name}_score")
+        position = F.row_number().over(Window.orderBy(F.col(f"{name}_score").desc(), "ngram"))
+        return best.withColumn(f"{name}_rank", position)
+
+    scored = ["ngram", "published_score", "settled_score"]
+    return ranks("published").join(ranks("settled"), scored, "full").select(
+        "ngram", "published_rank", "settled_rank", "published_score", "settled_score"
+    )
