@@ -1,3 +1,5 @@
+import pytest
+
 from trendlens.llm.html_text import extract, main_text
 
 ARTICLE = "<article><header><h1>A &amp; B</h1></header><p>First  <b>para</b>graph\n of text.<br><p>Short.<div class='ad'>Buy now</div><p>Last one, &eacute;&#x21;</article>"
@@ -29,6 +31,37 @@ def test_two_articles_and_odd_pages():
     assert main_text("<p>" + "long " * 200_000) == ("long " * 200_000).strip()
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p>One<p class=notice>no<p>Two<p>Three",
+        "<div><p>One<p class=notice>no</div><p>Two<h2>Three</h2>",
+        "<p>One<p class=notice>no <button>no</button> no<p class=ad>no<p>Two<p>Three",
+        "<ul><li>One<li class=share>no<ul><li>no<li>no</ul>no<li>Two</ul><p>Three",
+        "<ul><li>One<li class=share><p>no</ul><p>Two<p>Three",
+        "<dl><dt>One<dd class=ad>no<dt>Two<dt class=ad>no<dd>Three</dl>",
+        "<dl><dt>One<dd class=ad>no</dl><p>Two<p>Three",
+        "<table><tr><td>One<td class=ad>no<table><tr><td>no<td>no</table>no<td>Two<tr><th class=ad>no<tr><td>Three</table>",
+        "<table><tr><td>One<tr class=ad><td>no<td>no<tr><td>Two<th class=ad>no</table>Three",
+        "<table><caption class=ad>no<tbody><tr><td>One<tbody class=ad><tr><td>no<tbody><tr><td>Two</table><p>Three",
+        "<datalist><option>One<option class=ad>no<option>Two<option class=ad>no</datalist><p>Three",
+        "<p>One <span class=ad>no</p><p>Two<p>Three",
+        "<p>One<div class=ad>no<p>no</section>no<div>no</div>no</div>Two<p>Three",
+    ],
+)
+def test_left_out_elements_end_without_an_end_tag(html):
+    assert main_text(f"<article>{html}</article><p>After") == "One\nTwo\nThree"
+
+
+def test_head_ends_without_an_end_tag():
+    assert main_text("<!DOCTYPE html><head><meta charset=utf-8><title>T</title><body><p>One<p>Two") == "One\nTwo"
+    assert main_text("<head><title>T</title>One<p>Two") == "One\nTwo"
+
+
+def test_many_open_elements():
+    assert main_text("<div>" * 50_000 + "<li class=ad>no</li></ul><li>yes" * 50_000).count("yes") == 50_000
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, "u", ARTICLE, 5), (1, "u", ARTICLE, 5), (2, None, None, 6)], "page_id long, url string, html string, text int")
     got = sorted(map(tuple, extract(pages).collect()), key=str)

@@ -10,6 +10,7 @@ The edges of an article or main element always separate stretches, and a gap ins
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -32,8 +33,25 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LEFT_OUT = frozenset("nav aside footer form button select dialog menu head object canvas audio video".split())
+_LEFT_OUT = frozenset("nav aside footer form button select dialog menu object canvas audio video".split())
 _ARTICLE = frozenset(["article", "main"])
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav "
+    "ol p pre search section summary table ul".split()
+)
+_CELLS = ("td", "th", "caption", "colgroup")
+_ROW_GROUPS = ("thead", "tbody", "tfoot")
+#: Elements that end where one of the given name starts, as their end tags may be left out.
+_ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "optgroup": ("option", "optgroup"),
+    **dict.fromkeys(_CELLS, _CELLS), "tr": (*_CELLS, "tr"), **dict.fromkeys(_ROW_GROUPS, (*_CELLS, "tr", *_ROW_GROUPS)),
+}
+#: An element of the given name is not ended by tags inside one of these that stands in it.
+_SCOPE = ("table", "td", "th", "caption", "object")
+_SCOPES = {
+    "p": (*_SCOPE, "button"), "li": (*_SCOPE, "ul", "ol", "menu"), "dt": (*_SCOPE, "dl"), "dd": (*_SCOPE, "dl"),
+    "option": ("select", "datalist"), "optgroup": ("select", "datalist"), **dict.fromkeys(("table", "tr", *_CELLS, *_ROW_GROUPS), ("table",)),
+}
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
@@ -47,17 +65,44 @@ _WORD = re.compile(r"[A-Za-z]+")
 def _left_out(name: str, rest: str, in_article: bool) -> bool:
     if name in _LEFT_OUT or (name == "header" and not in_article):
         return True
-    if not rest or name in ("html", "body") or name in _ARTICLE:
+    if not rest or name in ("html", "head", "body") or name in _ARTICLE:
         return False
     words = {w.lower() for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found))}
     return bool(words & _LEFT_OUT_NAMES or ("header" in words and not in_article)) and not words & _KEPT_NAMES
 
 
+class _Open:
+    """The open elements of a page, outermost first, with end tags that HTML lets authors leave out taken as given."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def start(self, name: str) -> None:
+        self.places[name].append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """End the innermost element of that name, and with it all that stands in it."""
+        if own := self.places[name]:
+            place = own[-1]
+            if all(not (other := self.places[n]) or other[-1] <= place for n in _SCOPES.get(name, _SCOPE)):
+                while len(self.names) > place:
+                    self.places[self.names.pop()].pop()
+
+    def make_way(self, name: str) -> None:
+        """End what may not go on where an element of that name starts."""
+        if name in _ENDS_P:
+            self.end("p")
+        for other in _ENDS.get(name, ()):
+            self.end(other)
+
+
 def lines(html: str) -> Iterator[tuple[str, int]]:
     """Text of each block and what counts of its length; empty lines where something is left out or an article starts or ends."""
     parts: list[str] = []
-    linked = at = article = depth = 0
-    link, hidden = False, ""
+    linked = at = article = level = 0
+    link, hidden, opened = False, "", _Open()
 
     def block() -> Iterator[tuple[str, int]]:
         nonlocal linked
@@ -75,21 +120,28 @@ def lines(html: str) -> Iterator[tuple[str, int]]:
         name = (mark["name"] or "").lower()
         if not name:
             continue
+        starts = not mark["end"] and name not in _VOID
+        if name not in _INLINE or name == hidden:
+            opened.end(name) if mark["end"] else opened.make_way(name)
         if hidden:
-            if name == hidden:
-                depth += -1 if mark["end"] else 1
-            if not depth or (hidden == "p" and name not in _INLINE and name != "p"):
-                hidden = ""
-                yield "", 0
-            continue
+            if len(opened.names) > level:
+                if starts and (name not in _INLINE or name == hidden):
+                    opened.start(name)
+                continue
+            hidden = ""
+            yield "", 0
+        left_out = starts and _left_out(name, mark["rest"], article > 0)
+        if left_out:
+            hidden, level = name, len(opened.names)
+        if left_out or (starts and name not in _INLINE):
+            opened.start(name)
         if name == "br":
             parts.append(" ")
-        if name == "a":
+        if name == "a" and not left_out:
             link = not mark["end"]
-        if not mark["end"] and name not in _VOID and _left_out(name, mark["rest"], article > 0):
+        if left_out:
             if name not in _INLINE:
                 yield from block()
-            hidden, depth = name, 1
         elif name not in _INLINE:
             yield from block()
             if name in _ARTICLE:
