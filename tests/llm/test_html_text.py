@@ -23,6 +23,23 @@ def test_pages_without_an_article_element():
     assert main_text(f"<body>{links}<div class=content>{paragraphs}</div>{links}<p>Small print</p>") == "\n".join(f"Sentence number {i} of the text." for i in range(4))
 
 
+def test_boxes_between_paragraphs_without_an_article_element():
+    box, link = "<div class=ad>Buy now</div>", "<p><a href=/>Read this too</a></p>"
+    first, second, text = "<p>The first half.</p>", "<p>And the second half.</p>", "The first half.\nAnd the second half."
+    for page in (
+        f"{first}{box}{box}{second}",
+        f"<div>{first}{box}<div class=newsletter>Your address</div>{second}</div>",
+        f"<div>{first}{box * 5}{second}</div>",
+        f"<div class=entry-content>{first}{box * 5}<div>{second}</div></div>",
+        f"<table><td>{first}{box * 5}{second}</table>",
+        f"<p>The first half.</p><p>{'<span class=ad>no</span>' * 5}And the second half.</p>",
+    ):
+        assert main_text(f"<body>{page}{link * 5}<p>Small print</p></body>") == text
+    assert main_text(f"<body>{first}{link * 2}{second}</body>") == text.replace("\n", "\nRead this too\nRead this too\n")
+    assert main_text(f"<body>{first}{link * 3}{second}</body>") == "And the second half."
+    assert main_text(f"<div>{first}</div>{box * 3}<div>{second}</div>") == "And the second half."
+
+
 def test_two_articles_and_odd_pages():
     assert main_text("<article><p>short</article><article><p>the longer one</article>") == "the longer one"
     for page in (None, "", "<p", "<nav>only a menu</nav>", "<script>x", "<article></article>"):

@@ -4,7 +4,8 @@ Markup is stripped so that each block element gives one line. Scripts, menus, fo
 by element or by class, id and role, give empty lines, as do lines outside an article that are mostly links. The lengths of
 ``WINDOW`` lines at a time are then summed along the page. Where the sum rises from zero the text surges, where it falls
 back to zero it dives; of all such stretches, the one with most text is the article, and everything between its ends is kept.
-The edges of an article or main element always separate stretches, and a gap inside one never does.
+The edges of an article or main element always separate stretches, and a gap inside one never does. Elsewhere, a gap between two
+lines of the same container never does: a div, section or table cell, or all that stands in one named as content.
 """
 
 from __future__ import annotations
@@ -58,16 +59,22 @@ _LEFT_OUT_NAMES = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion related replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_KEPT_NAMES = frozenset("content main article body post entry page wrapper container has with no without".split())
+_CONTENT_NAMES = frozenset("content main article body post entry".split())
+_KEPT_NAMES = _CONTENT_NAMES | frozenset("page wrapper container has with no without".split())
+_CONTAINERS = frozenset("div section td".split())
 _WORD = re.compile(r"[A-Za-z]+")
 
 
+def _name_words(rest: str) -> set[str]:
+    return {w.lower() for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found))}
+
+
 def _left_out(name: str, rest: str, in_article: bool) -> bool:
     if name in _LEFT_OUT or (name == "header" and not in_article):
         return True
     if not rest or name in ("html", "head", "body") or name in _ARTICLE:
         return False
-    words = {w.lower() for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found))}
+    words = _name_words(rest)
     return bool(words & _LEFT_OUT_NAMES or ("header" in words and not in_article)) and not words & _KEPT_NAMES
 
 
@@ -98,23 +105,29 @@ class _Open:
             self.end(other)
 
 
-def lines(html: str) -> Iterator[tuple[str, int]]:
-    """Text of each block and what counts of its length; empty lines where something is left out or an article starts or ends."""
+def lines(html: str) -> Iterator[tuple[str, int, int]]:
+    """Text of each block, what counts of its length, and the number of its container (0: none).
+
+    Lines are empty where something is left out or an article starts or ends.
+    """
     parts: list[str] = []
     linked = at = article = level = 0
     link, hidden, opened = False, "", _Open()
+    own = seen = 0
+    containers: list[tuple[int, int, bool]] = [(-1, 0, False)]  # place among the open elements, number, named as content
 
-    def block() -> Iterator[tuple[str, int]]:
+    def block() -> Iterator[tuple[str, int, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield text, len(text) if article or 2 * linked < len(text) else 0
+            yield text, len(text) if article or 2 * linked < len(text) else 0, own
         parts.clear()
         linked = 0
 
     for mark in _MARKUP.finditer(html):
         if not hidden and mark.start() > at:
             parts.append(html[at : mark.start()])
+            own = containers[-1][1]
             linked += (mark.start() - at) * link
         at = mark.end()
         name = (mark["name"] or "").lower()
@@ -128,11 +141,19 @@ def lines(html: str) -> Iterator[tuple[str, int]]:
                 if starts and (name not in _INLINE or name == hidden):
                     opened.start(name)
                 continue
+            if hidden not in _INLINE:
+                yield "", 0, 0
             hidden = ""
-            yield "", 0
+        while containers[-1][0] >= len(opened.names):
+            containers.pop()
         left_out = starts and _left_out(name, mark["rest"], article > 0)
         if left_out:
             hidden, level = name, len(opened.names)
+        elif starts and name in _CONTAINERS:
+            named = not _CONTENT_NAMES.isdisjoint(_name_words(mark["rest"]))
+            if named or not containers[-1][2]:
+                seen += 1
+                containers.append((len(opened.names), seen, named))
         if left_out or (starts and name not in _INLINE):
             opened.start(name)
         if name == "br":
@@ -146,10 +167,11 @@ def lines(html: str) -> Iterator[tuple[str, int]]:
             yield from block()
             if name in _ARTICLE:
                 if article == (1 if mark["end"] else 0):
-                    yield "", ENDS if mark["end"] else STARTS
+                    yield "", ENDS if mark["end"] else STARTS, 0
                 article = max(0, article + (-1 if mark["end"] else 1))
     if not hidden:
         parts.append(html[at:])
+        own = containers[-1][1]
     yield from block()
 
 
@@ -158,8 +180,9 @@ def main_text(html: str | None) -> str:
     rows = list(lines(html or ""))
     best, best_size, start, last, size = (0, 0), 0, 0, 0, 0
     in_article = False
-    for n, (_, length) in enumerate([*rows, ("", ENDS)]):
-        if length < 0 or (n - last >= WINDOW and not in_article):  # the sum has fallen to zero
+    for n, (_, length, own) in enumerate([*rows, ("", ENDS, 0)]):
+        fell = length > 0 and n - last > WINDOW  # the sum was zero since the last text
+        if length < 0 or (fell and not in_article and not (own and own == rows[last][2])):
             if size > best_size:
                 best, best_size = (start, last + 1), size
             size = 0
@@ -167,7 +190,7 @@ def main_text(html: str | None) -> str:
             in_article = length == STARTS
         elif length:
             start, last, size = start if size else n, n, size + length
-    return "\n".join(text for text, _ in rows[slice(*best)] if text)
+    return "\n".join(text for text, _, _ in rows[slice(*best)] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:
