@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from trendlens.llm.secret_scan import ACTIVE, SecretField, candidates, pattern_spans, scan, train
+from trendlens.llm.secret_scan import ACTIVE, Parts, SecretField, pattern_spans, scan, text_features, tokens, train
 
 # All keys and passwords here are made up for the tests.
 
@@ -17,9 +17,12 @@ def test_patterns():
     assert pattern_spans(nested) == [("assign", 0, 46), ("hex", 6, 46)]
 
 
-def test_candidates_and_neighbours():
-    text = "call 555-0134-99 x9 8f8f8f8f, a1b2c3d4 'q9w8e7r6' word k1k1k1k1"
-    assert [[text[a:b] for a, b in row] for row in candidates(text)] == [["555-0134-99"], ["8f8f8f8f", "a1b2c3d4", "q9w8e7r6"], ["k1k1k1k1"]]
+def test_every_token_is_seen():
+    text = "call 555-0134-99 x9 é8f8f8f8f, pwd: hunter2 'q9w8e7r6' key=Zm9v== Bearer abcdefgh -"
+    starts, ends, features = tokens(text, Parts(), text_features(text))
+    assert [text[a:b] for a, b in zip(starts, ends)] == "call 555-0134-99 x9 8f8f8f8f pwd hunter2 q9w8e7r6 key Zm9v== Bearer abcdefgh".split()
+    assert features.shape == (ACTIVE, 11) and (features[:9] > 0).all()
+    assert tokens("", Parts(), text_features(""))[2].shape == (ACTIVE, 0)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -31,6 +34,19 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert field.decode(row.tolist()) == list(max(itertools.product(range(3), repeat=size), key=score))
 
 
+def test_short_and_all_letter_secrets(spark):
+    rng = random.Random(3)
+    code = lambda n, letters: "".join(rng.choices(letters, k=n))
+    prose = lambda n: " ".join(rng.choices("the quick brown fox said: it jumps over (lazy) dogs, and 12 others in 2024; see \"more\" below.".split(), k=n))
+    known = [(i, f"{prose(20)} {('password=', 'token: ')[i % 2]}{code(18, '0123456789abcdef')} {prose(20)}" if i % 3 else prose(40)) for i in range(600)]
+    held_out = ["pwd: hunter2", "pwd: k3x9q", "Bearer qwhzkvbnmtrplk", "pass = xkqvzjw"]
+    texts = [(i, f"{prose(15)} {held_out[i % 5]} {prose(15)}" if i % 5 < 4 else prose(30)) for i in range(100)]
+    make = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][1][s.start : s.end] for s in r.spans] for r in scan(make(texts), train(make(known))).collect()}
+    right = [found[i] == ([held_out[i % 5].split()[-1]] if i % 5 < 4 else []) for i in range(100)]
+    assert sum(right) >= 95, [f for f, r in zip(found.items(), right) if not r]
+
+
 def test_field_learns_and_odd_rows(spark):
     rng = random.Random(8)
     code = lambda n, letters="0123456789abcdef": "".join(rng.choices(letters, k=n))
