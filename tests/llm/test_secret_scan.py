@@ -25,6 +25,10 @@ def test_every_token_is_seen():
     assert tokens("", Parts(), text_features(""))[2].shape == (ACTIVE, 0)
 
 
+def test_lines_of_the_whole_text_count():
+    assert text_features("x" * 6000 + "\n" * 30)[1] == text_features("\n" * 30)[1] != text_features("x" * 6000)[1]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     field = SecretField(rng.normal(size=(40, 3)), SecretField._allowed(rng.normal(size=(3, 3))))

@@ -102,7 +102,7 @@ def _shape(*values: int) -> list[int]:
 
 def text_features(text: str) -> list[int]:
     """What the field knows of the text that a token stands in."""
-    return [_feature(f"file {len(text).bit_length()}"), _feature(f"lines {text.count(chr(10), 0, 5000) > 20}")]
+    return [_feature(f"file {len(text).bit_length()}"), _feature(f"lines {text.count(chr(10)) > 20}")]
 
 
 def tokens(text: str, parts: Parts, about: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
