@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators import approx, graph, learn
@@ -109,6 +110,12 @@ def test_ngram_components_match_union_find(spark, sf001):
     assert all(v[1] == sizes[v[0]] for v in got.values())
 
 
+def test_pagerank_without_convergence_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graph.pagerank(edges, max_iterations=2)
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     edges = [("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "a", 1.0), ("c", "e", 1.0)]
     nodes = ["a", "b", "c", "d", "e", "f"]

@@ -85,7 +85,7 @@ def pagerank(
     result is the normalized solution of x = d * P^T x + (1 - d) / n, which needs no
     per-iteration global sum: ``block`` iterations are chained lazily, then
     checkpointed, and the L1 change over the block decides whether to stop.
-    Returns (node, score) with scores summing to 1.
+    Returns (node, score) with scores summing to 1; raises RuntimeError if ``max_iterations`` do not reach the tolerance.
     """
     spark = edges.sparkSession
     shared_dir(spark)  # makes sure checkpoints have a folder
@@ -121,5 +121,7 @@ def pagerank(
         )
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tolerance} in {max_iterations} iterations")
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("score"))
