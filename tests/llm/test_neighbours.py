@@ -33,6 +33,13 @@ def test_recall_scores_and_odd_vectors(spark):
     assert [i for i, _ in got[500]] == [i for i, _ in want[500]]
 
 
+def test_small_leaves_still_give_k_neighbours(spark):
+    rows = np.random.default_rng(6).normal(size=(300, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = nearest(table, F.col("vec_id") % 20 == 0, recall=0.01, leaf_rows=8).groupBy("query_id").count().collect()
+    assert len(got) == 15 and all(r["count"] == 20 for r in got)
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0])], "vec_id long, embedding array<float>")
     got = nearest(table, F.col("vec_id") % 20 == 0).orderBy("rank").collect()

@@ -80,13 +80,14 @@ class Tree:
             todo += [(child, at[own == k]) for k, child in enumerate(self.below[node]) if (own == k).any()]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first."""
-        found, queue = [], [(0.0, 0)]
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, most: int, counts: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves for a query, best bin first, and more until they hold ``least`` vectors; ``counts``: those of each leaf."""
+        found, queue, held = [], [(0.0, 0)], 0
+        while queue and (len(found) < most or held < least):
             node = heapq.heappop(queue)[1]
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += (counts or {}).get(self.leaf[node], 0)
             else:
                 for near, child in zip((self.centres[node] @ query).tolist(), self.below[node]):
                     heapq.heappush(queue, (-near, child))
@@ -196,7 +197,7 @@ def nearest(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, row in zip(batch.column("vec_id").to_pylist(), batch.column("vector").to_pylist()):
-                leaves = tree.visits(np.frombuffer(row, "<f4"), visits)
+                leaves = tree.visits(np.frombuffer(row, "<f4"), visits, counts, k + 1)
                 blocks = np.concatenate([np.arange(firsts[leaf], firsts[leaf + 1]) for leaf in leaves])
                 yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(np.ones(len(blocks), np.int32)), pa.array([one] * len(blocks), pa.int64()), pa.array([row] * len(blocks), pa.binary())], ["block", "turn", "vec_id", "vector"])
 
