@@ -29,6 +29,25 @@ def test_fragments_encode_like_the_whole_text():
     assert np.flatnonzero(codec.cut(b"one two three")).tolist() == [0, 3, 7, 13]
 
 
+def test_patterned_texts_are_told_apart():
+    """Thue-Morse strings and their complements collide under any polynomial hash modulo a power of two."""
+    first, second = "a", "e"
+    for _ in range(10):
+        first, second = first + second, second + first
+    vocabulary, whole = open(FILE, encoding="utf-8").read(), Tokenizer.from_file(FILE)
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in (first, second)]
+    together, apart = bpe.Codec(vocabulary), bpe.Codec(vocabulary)
+    assert [i.tolist() for i in together.encode([first, second])] == expected
+    assert [apart.encode([t])[0].tolist() for t in (first, second)] == expected
+
+
+def test_special_tokens_as_plain_text():
+    codec, whole = bpe.Codec(open(FILE, encoding="utf-8").read(), plain=True), Tokenizer.from_file(FILE)
+    whole.encode_special_tokens = True
+    for text in ODD:
+        assert codec.encode([text])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_part_of_a_character_decodes_like_the_library():
     codec, whole = bpe.Codec(open(FILE, encoding="utf-8").read()), Tokenizer.from_file(FILE)
     ids = whole.encode("a🙂語b", add_special_tokens=False).ids

@@ -17,7 +17,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.words import ragged, slices, span_hashes
 
-#: Fragments whose ids a task keeps, by their hash, before it starts anew.
-REMEMBERED = 1 << 18
+#: Bytes of fragments whose ids a task keeps before it starts anew.
+REMEMBERED = 1 << 22
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -55,10 +55,10 @@ def cut_table(tokens: list[bytes]) -> np.ndarray:
 
 
 class Codec:
-    """Encoder and decoder of one vocabulary file's text."""
+    """Encoder and decoder of one vocabulary file's text. With ``plain``, special tokens written out in a text are plain text."""
 
-    def __init__(self, vocabulary: str):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: str, plain: bool = False):
+        self.vocabulary, self.plain = vocabulary, plain
         spec = json.loads(vocabulary)
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"] or spec["normalizer"]:
             raise ValueError("a byte-level vocabulary without normalizer and prefix space is needed")
@@ -71,7 +71,8 @@ class Codec:
         self.special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
         pieces |= self.special
         self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self.known: dict[int, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
     # What only encoding needs is made when it is first used.
 
@@ -82,6 +83,7 @@ class Codec:
         tokenizer = Tokenizer.from_str(self.vocabulary)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self.plain
         return tokenizer
 
     @cached_property
@@ -111,23 +113,29 @@ class Codec:
         at = self.cut(data)
         at[offsets] = True
         edges = np.flatnonzero(at)
-        hashes, first, which = np.unique(
-            span_hashes(np.frombuffer(data, np.uint8), edges[:-1], edges[1:]), return_index=True, return_inverse=True
-        )
-        found = list(map(self.known.get, hashes.tolist()))
-        if new := [i for i, ids in enumerate(found) if ids is None]:
-            spans = zip(edges[first[new]].tolist(), edges[first[new] + 1].tolist())
-            made = [array("I", ids).tobytes() for ids in self.encode_fragments([data[a:b].decode() for a, b in spans])]
-            for i, ids in zip(new, made):
-                found[i] = ids
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known.update(zip(hashes[new].tolist(), made))
+        starts, sizes, raw = edges[:-1], np.diff(edges), np.frombuffer(data, np.uint8)
+        _, first, which = np.unique(span_hashes(raw, starts, edges[1:]), return_index=True, return_inverse=True)
+        # Every fragment is held against the one that stands for it, as crafted texts can share a hash.
+        if not (np.array_equal(sizes[first][which], sizes) and np.array_equal(raw[ragged(starts[first][which], sizes)], raw)):
+            first = which = np.arange(len(starts))
+        found = self.look_up([data[a:b] for a, b in zip(starts[first].tolist(), edges[first + 1].tolist())])
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         begins = np.cumsum(lengths) - lengths
         ids = np.frombuffer(b"".join(found), np.uint32)[ragged(begins[which], lengths[which])]
         before = np.concatenate([[0], np.cumsum(lengths[which])])[np.searchsorted(edges, offsets)]
-        return [ids[a:b] for a, b in zip(before[:-1], before[1:])]
+        return [ids[a:b] for a, b in pairwise(before.tolist())]
+
+    def look_up(self, fragments: list[bytes]) -> list[bytes]:
+        """The ids of each fragment; those not met before are encoded once."""
+        if new := set(fragments).difference(self.known):
+            if self.held > REMEMBERED:
+                self.known.clear()
+                self.held, new = 0, set(fragments)
+            new = list(new)
+            made = self.encode_fragments([f.decode() for f in new])
+            self.known.update((f, array("I", ids).tobytes()) for f, ids in zip(new, made))
+            self.held += sum(map(len, new))
+        return list(map(self.known.__getitem__, fragments))
 
     def encode_fragments(self, parts: list[str]) -> list[list[int]]:
         """Ids of each fragment. A single word needs no splitting by the library's pattern, only merging."""
@@ -144,8 +152,8 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def _codec(digest: str, load) -> Codec:
-    return Codec(load.vocabulary)
+def _codec(digest: str, plain: bool, load) -> Codec:
+    return Codec(load.vocabulary, plain)
 
 
 class Vocabulary:
@@ -167,8 +175,8 @@ class Vocabulary:
     def __hash__(self) -> int:
         return hash(self.digest)
 
-    def codec(self) -> Codec:
-        return _codec(self.digest, self)
+    def codec(self, plain: bool = False) -> Codec:
+        return _codec(self.digest, plain, self)
 
 
 def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
