@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import bpe, decontamination, html_text, line_dedup, neighbours, quality, secret_scan, simhash, token_store, url_filter
+from trendlens.llm import alignment, bpe, decontamination, html_text, line_dedup, manifest, neighbours, packing, quality, secret_scan, simhash, token_store, url_filter
 from trendlens.sources.store import run_dir
 
 
@@ -20,6 +20,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentencepiece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document and whether it is kept."""
     return quality.score(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
@@ -87,3 +92,29 @@ def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return neighbours.nearest(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof in a newly written manifest, checked against its leaf or, for about a fifth of them, that of an altered text."""
+    docs = table(spark, source_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, manifest.leaf(*map(F.col, ("doc_id", "source", "lang", "n_chars")), lower))
+    path = run_dir(spark, "document_manifest")
+    manifest.write_manifest(docs.withColumn("altered", altered), path, kept=["altered"])
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    proofs = manifest.read_proofs(spark, path)
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of at most 2048 tokens."""
+    pieces = packing.pack(table(spark, source_dir, "documents"), vocabulary_file(), end_id=1, tokens=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies are linked in every document, scored by how often the corpus links their ids."""
+    scores = alignment.Corpus(table(spark, source_dir, "documents"), vocabulary_file(), piece_file()).scores()
+    return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
