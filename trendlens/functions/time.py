@@ -47,11 +47,6 @@ def utc_hour_start(c: Column | str) -> Column:
     return F.timestamp_micros(_floor_micros(c, MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR))
 
 
-def utc_day_start(c: Column | str) -> Column:
-    """The instant at UTC midnight starting the day holding ``c``."""
-    return F.timestamp_micros(_floor_micros(c, MICROS_PER_DAY) * F.lit(MICROS_PER_DAY))
-
-
 def utc_text(c: Column | str) -> Column:
     """An instant as 'yyyy-MM-dd HH:mm:ss.SSSSSS' in UTC."""
     micros = F.unix_micros(_col(c))

@@ -98,10 +98,6 @@ def normalize_scores(df: DataFrame, integer_scores: bool, partition: Sequence[st
     return out.withColumn("normalized_score", F.coalesce(ratio, F.lit(0.0)).cast("double")).drop("__a", "__b")
 
 
-def order_trends(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*extra, *TREND_COLUMNS).orderBy(*[F.col(c) for c in extra], F.col("engagement_score").desc(), F.col("ngram"))
-
-
 def rank_trends(df: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
     """1-based position in score order (ties by ngram), never shared."""
     order = [F.col("engagement_score").desc(), F.col("ngram").asc()]

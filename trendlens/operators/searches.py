@@ -91,8 +91,3 @@ def clean_search_rows(sources: Sources, runs: Runs, lookback_hours: int) -> Data
 def union_searches(history: DataFrame, area_history: DataFrame) -> DataFrame:
     """UNION ALL of the two tagged search logs (see ``tag_search_source``); duplicates stay."""
     return history.unionByName(area_history)
-
-
-def within_lookback(df: DataFrame, hours: int, as_of, ts: str = "created_at") -> DataFrame:
-    """Rows with ``ts >= as_of - hours``: the start is included and there is no upper bound."""
-    return Runs.single(as_of).tag(df, hours, ts)

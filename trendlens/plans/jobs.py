@@ -1,8 +1,9 @@
 """Runnable jobs over a folder of source tables.
 
-Every job takes a Spark session and the folder holding the five tables
-(``{source_dir}/{table}.parquet``), plus keyword parameters, and returns a lazy
-DataFrame. Jobs that store or check tables do so before returning.
+Every job takes a Spark session and where the five tables are, plus keyword parameters, and returns
+a lazy DataFrame. ``source_dir`` is the folder holding ``{table}.parquet`` for each, or ``CatalogTables``,
+which names tables of Spark's catalog. Jobs that store or check tables do so before returning. Stored tables are also
+registered in the catalog if the session setting ``trendlens.target`` names a schema for them.
 
 The run instant ``as_of`` comes from the argument, else from the session setting
 ``trendlens.as_of``, else from the environment variable ``TRENDLENS_AS_OF``, else it is now.
@@ -31,7 +32,7 @@ from trendlens.operators.scoring import TREND_COLUMNS, converting_users as conve
 from trendlens.operators.searches import clean_searches as clean_rows, eligible_searches as eligible_rows, exclude_users, unified_searches as unified_rows
 from trendlens.plans import trends
 from trendlens.sources.store import TableStore, default_store, shared_dir
-from trendlens.sources.tables import EVENT_LOGS, scan_sources, table_path
+from trendlens.sources.tables import EVENT_LOGS, open_table, scan_sources
 from trendlens.streaming.jobs import (
     stream_clean_search_sink,
     stream_daily_funnel,
@@ -181,8 +182,13 @@ def stored_trends(spark: SparkSession, cfg: TrendConfig = TrendConfig(), store:
 def resend_trends_digest(
     spark: SparkSession, cfg: TrendConfig = TrendConfig(top_k=100), deliver: Callable[[str], None] | None = None, store: TableStore | None = None
 ) -> DataFrame:
-    """Deliver the digest of the stored trend table again, without rebuilding the table, as after a failed delivery."""
-    return _deliver(spark, stored_trends(spark, cfg, store), cfg, deliver or log_delivery)
+    """Deliver the digest of the stored trend table again, without rebuilding the table, as after a failed delivery.
+
+    The table is found by the name that n, lookback and k give it, in the catalog if the session names a target there. Nothing else is read. A missing table
+    or a NULL in a row to be shown fails the run before any message exists.
+    """
+    shown = top_k(stored_trends(spark, cfg, store), cfg.top_k_display)
+    return _deliver(spark, shown, cfg, deliver or log_delivery)
 
 
 def _write_trends(spark, source_dir, as_of, cfg, store: TableStore | None = None) -> DataFrame:
@@ -420,7 +426,7 @@ def trends_backfill_daily(
     """
     last_d = to_utc(last).date() if last is not None else resolve_as_of(spark).date()
     first_d = to_utc(first).date() if first is not None else last_d - timedelta(days=6)
-    tag = hashlib.sha1(repr((source_dir.rstrip("/"), cfg)).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(repr((str(source_dir).rstrip("/"), cfg)).encode()).hexdigest()[:12]
     store = TableStore(spark, store_root or f"{default_store(spark).root}/{BACKFILL_TABLE}-{tag}")
     days = [first_d + timedelta(days=i) for i in range((last_d - first_d).days + 1)]
     todo = [d for d in days if not (resume and store.versions(f"day={d}"))]
@@ -550,7 +556,7 @@ def orphan_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row, NULL and distinct counts with min and max of every column of the five tables."""
     parts = [
-        quality.profile_table(spark.read.parquet(table_path(source_dir, name)), name)
+        quality.profile_table(open_table(spark, source_dir, name), name)
         for name in (*EVENT_LOGS, "excluded_user_ids")
     ]
     return reduce(DataFrame.unionByName, parts)

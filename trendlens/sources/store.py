@@ -17,6 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Names the catalog schema in which trend tables are registered, such as ``shop.trends``.
+TARGET_CONF = "trendlens.target"
+#: Marks the catalog tables that ``CatalogStore`` made.
+_MARK = "trendlens.stored"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -109,11 +113,42 @@ class TableStore:
         return self.spark.read.parquet(self.current_path(name))
 
 
-def default_store(spark: SparkSession) -> TableStore:
-    """Trend tables kept under the shared folder."""
-    return TableStore(spark, os.path.join(shared_dir(spark), "trend_tables"))
+class CatalogStore(TableStore):
+    """Stored tables that are also tables of Spark's catalog, in ``namespace``.
+
+    Replacing a table writes a new version and then points the catalog to it, so that whoever reads the
+    table by name sees the old rows or the new ones. A table of the same name that something else made is left alone.
+    """
 
+    def __init__(self, spark: SparkSession, namespace: str, root: str):
+        super().__init__(spark, root)
+        self.namespace = namespace
 
-def write_trends(df: DataFrame, cfg, store: TableStore) -> str:
-    """Replace the trend table named for ``cfg`` (n, lookback hours, k) with ``df``; returns the new version's folder."""
-    return store.replace(df, cfg.table_name)
+    def table(self, name: str) -> str:
+        return f"{self.namespace}.{name}"
+
+    def replace(self, df: DataFrame, name: str) -> str:
+        table = self.table(name)
+        exists = self.spark.catalog.tableExists(table)
+        if exists and _MARK not in {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+            raise ValueError(f"{table} exists and was not made by this library")
+        path = super().replace(df, name)
+        location = path.replace("'", "\\'")
+        written = self.spark.read.parquet(path).schema
+        if exists and self.spark.table(table).schema == written:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            return path
+        if exists:  # other weights can turn the score into a fraction
+            self.spark.sql(f"DROP TABLE {table}")  # its files stay, as they lie outside the warehouse
+        self.spark.sql(f"CREATE TABLE {table} USING parquet TBLPROPERTIES ('{_MARK}' = 'true') LOCATION '{location}'")
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.table(name))
+
+
+def default_store(spark: SparkSession) -> TableStore:
+    """Trend tables kept under the shared folder, and registered in the catalog if the session names a target."""
+    root = os.path.join(shared_dir(spark), "trend_tables")
+    namespace = spark.conf.get(TARGET_CONF, None)
+    return CatalogStore(spark, namespace, f"{root}/{namespace}") if namespace else TableStore(spark, root)

@@ -1,7 +1,8 @@
 """The five source tables: declared columns, batch and stream readers.
 
-Each table lives at ``{location}/{name}.parquet`` (a file or a folder of files).
-Only declared columns are read, so Parquet scans prune everything else.
+A location is either a folder, where each table lives at ``{location}/{name}.parquet`` (a file or a
+folder of files), or ``CatalogTables``, which names tables of Spark's catalog. Only declared columns
+are read, so scans prune everything else.
 """
 
 from __future__ import annotations
@@ -50,14 +51,40 @@ SCHEMAS: dict[str, StructType] = {
 IMAGE_COLUMN = {SEARCH_HISTORY: "pin_image_url", SEARCH_AREA_HISTORY: "original_image_url"}
 
 
+@dataclass(frozen=True)
+class CatalogTables:
+    """The sources as tables of Spark's catalog, in any format that it can read.
+
+    ``namespace``: the catalog and schema that hold them, such as ``shop.logs``. ``names``: (source, table) pairs for
+    tables that aren't called like the source; a table name with a dot is taken as it is.
+    """
+
+    namespace: str
+    names: tuple[tuple[str, str], ...] = ()
+
+    def table(self, source: str) -> str:
+        name = dict(self.names).get(source, source)
+        return name if "." in name else f"{self.namespace}.{name}"
+
+
+Location = str | CatalogTables
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
+    """One source with all its columns, as stored."""
+    if isinstance(location, CatalogTables):
+        return spark.table(location.table(name))
+    return spark.read.parquet(table_path(location, name))
+
+
+def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """Read one source with only its declared columns, cast to the declared types."""
     schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(location, name))
+    df = open_table(spark, location, name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -83,7 +110,7 @@ class Sources:
         return self.log(name).limit(0)
 
 
-def scan_sources(spark: SparkSession, location: str) -> Sources:
+def scan_sources(spark: SparkSession, location: Location) -> Sources:
     """Bind the five tables under ``location``."""
     return Sources(**{name: read_table(spark, location, name) for name in (*EVENT_LOGS, EXCLUDED_USER_IDS)})
 
@@ -98,21 +125,24 @@ def sources_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> So
     return Sources(**out)
 
 
-def read_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, location: Location, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read one event log as a file stream with its declared schema.
 
     A table that is a folder of Parquet files is watched itself. For a table of one file,
     the stream watches ``location`` for the file ``{name}.parquet`` and for files named
     ``{name}-*.parquet`` that arrive later. Each file is read once, at most
-    ``max_files_per_trigger`` of them in a micro-batch.
+    ``max_files_per_trigger`` of them in a micro-batch. Of a catalog table, the rows added later arrive as its format provides.
     """
+    schema = SCHEMAS[name]
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if isinstance(location, CatalogTables):
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).table(location.table(name)).select(*columns)
     reader = spark.readStream.schema(_stream_schema(spark, location, name)).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, table_path(location, name)):
         df = reader.parquet(table_path(location, name))
     else:
         df = reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(location)
-    schema = SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*columns)
 
 
 def _stream_schema(spark: SparkSession, location: str, name: str) -> StructType:

@@ -53,7 +53,7 @@ STATE_VERSION = 3
 
 def stream_root(spark: SparkSession, job: str, source_dir: str, *parameters: object) -> str:
     """Checkpoint and result folder of one job over one source folder with the given parameters."""
-    tag = hashlib.sha1(repr((source_dir.rstrip("/"), parameters)).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(repr((str(source_dir).rstrip("/"), parameters)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/streams/v{STATE_VERSION}/{job}-{tag}"
 
 
