@@ -5,7 +5,7 @@ import os
 import pytest
 
 from trendlens.sources.store import TableStore
-from trendlens.streaming.sinks import FAN_IN, BatchTable, totals
+from trendlens.streaming.sinks import BatchParts
 
 
 def test_replace_then_read_latest(spark, tmp_path):
@@ -31,21 +31,14 @@ def test_missing_table(spark, tmp_path):
 
 
 def test_batch_replay_changes_nothing(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path / "b"), "k string, n bigint", totals(["k"], ["n"]))
+    parts = BatchParts(spark, str(tmp_path / "b"), "k string, n bigint")
+    assert parts.read().count() == 0
     delta = spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint")
-    assert table.add(delta, 0)
-    assert not table.add(delta, 0)
-    assert table.add(delta, 1)
-    assert sorted((tuple(r) for r in table.read().collect()), key=str) == sorted([("a", 2), (None, 4)], key=str)
-
-
-def test_many_batches_are_merged_and_each_counts_once(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path / "b"), "k string, n bigint", totals(["k"], ["n"]))
-    for batch in range(2 * FAN_IN + 3):
-        assert table.add(spark.createDataFrame([("a", batch)], "k string, n bigint").coalesce(1), batch)
-    assert not table.add(spark.createDataFrame([("a", 1)], "k string, n bigint"), 4)
-    assert [(first, last) for first, last, _ in table.parts()] == [(0, 9), (10, 19), (20, 20), (21, 21), (22, 22)]
-    assert [tuple(r) for r in table.read().collect()] == [("a", sum(range(2 * FAN_IN + 3)))]
+    assert parts.add(delta, 0)
+    assert not parts.add(delta, 0)
+    os.makedirs(tmp_path / "b" / "batch=000000000001-deadbeef")  # as a writer that died half-way leaves it
+    assert parts.add(delta, 1)
+    assert sorted((tuple(r) for r in parts.read().collect()), key=str) == sorted([("a", 1, 0), (None, 2, 0), ("a", 1, 1), (None, 2, 1)], key=str)
 
 
 def test_shared_dir_comes_from_the_session(spark):

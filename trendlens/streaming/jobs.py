@@ -1,15 +1,11 @@
 """Streaming versions of the log analyses.
 
-Each job reads the logs as file streams (new Parquet files dropped next to the
-existing ones arrive as new micro-batches), adds what each micro-batch contributes to
-a ``BatchTable`` from ``foreachBatch``, and keeps its progress in a checkpoint
-under the shared folder. A stopped job restarts from its checkpoint; a replayed
-micro-batch finds its part already committed and changes nothing, so rows are
-neither lost nor counted twice. Late rows are merged into their own keys; nothing
-is dropped by a watermark, because every row must count however late it arrives.
-
-The job functions run the stream until all available input is processed
-(``availableNow``) and return the result table.
+Each job reads the logs as file streams: new Parquet files dropped next to the existing ones arrive as new micro-batches. What has
+to be remembered (who searched what before, open sessions) is Spark's own stream state. What each micro-batch contributes is stored once, under its number,
+so a job that stops and starts again from its checkpoint neither loses nor repeats rows. Late rows count in full; no watermark drops any.
+
+The job functions run the stream until all available input is processed (``availableNow``), replace the stored result table
+with one row for each key, and return it.
 """
 
 from __future__ import annotations
@@ -18,14 +14,13 @@ import hashlib
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.config import TrendConfig
 from trendlens.functions.runs import to_utc
 from trendlens.functions.text import is_blank, ngram_structs, normalize_query, search_key, tokenize
 from trendlens.functions.time import utc_date, utc_hour_start
-from trendlens.operators.analytics import searches_at, sessionize, summarize_sessions
 from trendlens.operators.scoring import TREND_COLUMNS
 from trendlens.plans import trends
 from trendlens.sources.store import TableStore, default_store, shared_dir
@@ -42,13 +37,14 @@ from trendlens.sources.tables import (
     read_stream,
     read_table,
 )
-from trendlens.streaming.sinks import BatchTable, totals
+from trendlens.streaming.sessions import CHANGES, current_sessions, session_changes
+from trendlens.streaming.sinks import BatchParts
 
 SESSION_GAP_MINUTES = 30
 CLOSED_SESSIONS = "closed_search_sessions"
 # Bumped whenever a job's stored state changes shape or meaning, so a new version
 # never resumes from state written by an older one.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def stream_root(spark: SparkSession, job: str, source_dir: str, *parameters: object) -> str:
@@ -63,16 +59,34 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def _foreach(stream: DataFrame, root: str, handler) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+#: Keeps stream state on disk, so that it may outgrow an executor's memory.
+_STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def store_batches(stream: DataFrame, parts: BatchParts, contribution=lambda batch: batch, mode: str = "append") -> None:
+    """Process what is there of ``stream`` and store the ``contribution`` of each micro-batch in ``parts``."""
+    spark, (name, value) = parts.spark, _STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(lambda batch, number: parts.add(contribution(batch), number) and None)
+            .outputMode(mode)
+            .option("checkpointLocation", f"{parts.path}-checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(name, before)
     run_to_end(query)
 
 
+def publish(result: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the stored result table of a job."""
+    spark = result.sparkSession
+    return spark.read.parquet(TableStore(spark, root).replace(result, name))
+
+
 # ---------------------------------------------------------------- stream inputs
 
 
@@ -152,68 +166,52 @@ def _bigrams(rows: DataFrame, cfg: TrendConfig) -> DataFrame:
 def stream_latest_event_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest event time and rows read per log, kept as the logs stream in."""
     root = stream_root(spark, "latest_event_times", source_dir)
-    table = BatchTable(spark, f"{root}/result", "source string, max_created_at timestamp, rows bigint", totals(["source"], ["rows"], maxs=["max_created_at"]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.groupBy("source").agg(F.max("created_at").alias("max_created_at"), F.count(F.lit(1)).alias("rows")), batch_id)
-
-    _foreach(log_stream(spark, source_dir).select("source", "created_at"), root, handle)
-    return table.read().select("source", "max_created_at", "rows")
+    parts = BatchParts(spark, f"{root}/parts", "source string, max_created_at timestamp, rows bigint")
+    newest = lambda batch: batch.groupBy("source").agg(F.max("created_at").alias("max_created_at"), F.count(F.lit(1)).alias("rows"))
+    store_batches(log_stream(spark, source_dir).select("source", "created_at"), parts, newest)
+    result = parts.read().groupBy("source").agg(F.max("max_created_at").alias("max_created_at"), F.sum("rows").alias("rows"))
+    return publish(result, root, "latest_event_times")
 
 
 def stream_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Running bigram occurrences and distinct users over every cleaned search row (rows are not collapsed).
 
-    The stored table is keyed by (ngram, user) with occurrences, so distinct users
-    stay exact as rows arrive; the per-n-gram result is one aggregate over it.
+    One stream counts occurrences. Another lets each pair of bigram and user through once, so that users are exact
+    and a batch adds only what is new.
     """
     root = stream_root(spark, "ngram_counts", source_dir, cfg)
-    table = BatchTable(spark, f"{root}/pairs", "ngram string, user_id string, occurrences bigint", totals(["ngram", "user_id"], ["occurrences"]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(_bigrams(batch, cfg).groupBy("ngram", "user_id").agg(F.count(F.lit(1)).alias("occurrences")), batch_id)
-
-    _foreach(clean_search_stream(spark, source_dir).select("user_id", "text"), root, handle)
-    return table.read().groupBy("ngram").agg(
-        F.sum("occurrences").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("users")
+    grams = _bigrams(clean_search_stream(spark, source_dir).select("user_id", "text"), cfg).select("ngram", "user_id")
+    count = lambda batch: batch.groupBy("ngram").agg(F.count(F.lit(1)).alias("n"))
+    occurrences, users = (BatchParts(spark, f"{root}/{name}", "ngram string, n bigint") for name in ("occurrences", "users"))
+    store_batches(grams, occurrences, count)
+    store_batches(grams.dropDuplicates(["ngram", "user_id"]), users, count)
+    both = occurrences.read().select("ngram", F.col("n").alias("occurrences"), F.lit(0).alias("users")).unionByName(
+        users.read().select("ngram", F.lit(0).alias("occurrences"), F.col("n").alias("users"))
     )
+    return publish(both.groupBy("ngram").agg(F.sum("occurrences").alias("occurrences"), F.sum("users").alias("users")), root, "ngram_counts")
 
 
 def stream_hourly_ngram_counts(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Bigram occurrences per UTC hour of event time; late rows are added to their own hour."""
     root = stream_root(spark, "hourly_ngram_counts", source_dir, cfg)
-    table = BatchTable(
-        spark, f"{root}/result", "window_start timestamp, ngram string, occurrences bigint", totals(["window_start", "ngram"], ["occurrences"])
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_hour = _bigrams(batch, cfg).groupBy(utc_hour_start("created_at").alias("window_start"), "ngram")
-        table.add(per_hour.agg(F.count(F.lit(1)).alias("occurrences")), batch_id)
-
-    _foreach(clean_search_stream(spark, source_dir).select("created_at", "text"), root, handle)
-    return table.read()
+    parts = BatchParts(spark, f"{root}/parts", "window_start timestamp, ngram string, occurrences bigint")
+    per_hour = lambda batch: _bigrams(batch, cfg).groupBy(utc_hour_start("created_at").alias("window_start"), "ngram").agg(F.count(F.lit(1)).alias("occurrences"))
+    store_batches(clean_search_stream(spark, source_dir).select("created_at", "text"), parts, per_hour)
+    result = parts.read().groupBy("window_start", "ngram").agg(F.sum("occurrences").alias("occurrences"))
+    return publish(result, root, "hourly_ngram_counts")
 
 
 def stream_first_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Earliest click-out and save per (log, user, item) and their row counts, upserted per micro-batch."""
+    """Earliest click-out and save per (log, user, item) and their row counts, brought up to date by each run."""
     root = stream_root(spark, "first_conversions", source_dir)
-    table = BatchTable(
-        spark,
-        f"{root}/result",
-        "source string, user_id string, item_id string, created_at timestamp, events bigint",
-        totals(["source", "user_id", "item_id"], ["events"], mins=["created_at"]),
-    )
+    keys = ["source", "user_id", "item_id"]
+    parts = BatchParts(spark, f"{root}/parts", "source string, user_id string, item_id string, created_at timestamp, events bigint")
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(log_stream(spark, source_dir, (CLICK_OUT, SAVED)).select("source", "created_at", "user_id", "item_id"), excluded)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("source", "user_id", "item_id").agg(
-            F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("events")
-        )
-        table.add(firsts, batch_id)
-
-    _foreach(rows, root, handle)
-    return table.read().select("source", "user_id", "item_id", "created_at", "events")
+    firsts = lambda batch: batch.groupBy(*keys).agg(F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("events"))
+    store_batches(rows, parts, firsts)
+    result = parts.read().groupBy(*keys).agg(F.min("created_at").alias("created_at"), F.sum("events").alias("events"))
+    return publish(result, root, "first_conversions")
 
 
 def stream_clean_search_sink(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,82 +236,24 @@ def stream_clean_search_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily funnel kept current from all four logs; late rows are added to their own day.
 
-    The stored table is keyed by (day, user) with rows per log, so the distinct
-    account counts per day stay exact.
+    One stream counts rows. Another lets each account through once for each day and step (search, click, save).
     """
-    from trendlens.operators.analytics import funnel_by_day
-
     root = stream_root(spark, "daily_funnel", source_dir)
-    cols = ", ".join(f"{name} bigint" for name in EVENT_LOGS)
-    table = BatchTable(spark, f"{root}/per_user", f"day date, user_id string, {cols}", totals(["day", "user_id"], EVENT_LOGS))
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(log_stream(spark, source_dir), excluded)
     is_search = F.col("source").isin(SEARCH_HISTORY, SEARCH_AREA_HISTORY)
     rows = rows.where(~is_search | (F.col("user_id").isNotNull() & ~is_blank("text")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_user = batch.groupBy(utc_date("created_at").alias("day"), "user_id").agg(
-            *[F.count_if(F.col("source") == name).alias(name) for name in EVENT_LOGS]
-        )
-        table.add(per_user, batch_id)
-
-    _foreach(rows.select("source", "created_at", "user_id"), root, handle)
-    return funnel_by_day(table.read())
-
-
-SESSION_SCHEMA = (
-    "kind string, user_id string, session_start timestamp, session_end timestamp, rows bigint, area_rows bigint, text string"
-)
-
-
-def batch_sessions(batch: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions of one batch's rows (kind 'S') and each one's distinct texts (kind 'T')."""
-    marked = sessionize(searches_at(batch), gap_minutes)
-    texts = marked.where(F.col("text").isNotNull()).select("user_id", "session_start", "text").distinct()
-    return _session_parts(summarize_sessions(marked), texts)
-
-
-def _session_parts(sessions: DataFrame, texts: DataFrame) -> DataFrame:
-    both = sessions.drop("texts").withColumn("kind", F.lit("S")).unionByName(texts.withColumn("kind", F.lit("T")), allowMissingColumns=True)
-    return both.select("kind", "user_id", "session_start", "session_end", "rows", "area_rows", "text")
-
-
-def merge_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join the sessions of several batches where they overlap or the gap between them is within the limit.
-
-    A user's sessions are few (bounded by the time span over the gap), so the windows per user stay small.
-    """
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("session_start") > reach + gap), F.col("session_start"))
-    found = parts.where(F.col("kind") == "S").withColumn("__opens", opens)
-    found = found.withColumn("__start", F.max("__opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = found.groupBy("user_id", F.col("__start").alias("session_start")).agg(
-        F.max("session_end").alias("session_end"), F.sum("rows").alias("rows"), F.sum("area_rows").alias("area_rows")
-    )
-    moved = found.select("user_id", "session_start", "__start").distinct()
-    texts = parts.where(F.col("kind") == "T").select("user_id", "session_start", "text").join(moved, ["user_id", "session_start"])
-    return _session_parts(merged, texts.select("user_id", F.col("__start").alias("session_start"), "text").distinct())
-
-
-def session_result(parts: DataFrame) -> DataFrame:
-    sessions = parts.where(F.col("kind") == "S")
-    texts = parts.where(F.col("kind") == "T").groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("texts"))
-    return sessions.join(texts, ["user_id", "session_start"], "left").select(
-        "user_id",
-        "session_start",
-        "session_end",
-        "rows",
-        "area_rows",
-        F.coalesce(F.col("texts"), F.lit(0)).cast("bigint").alias("texts"),
-    )
-
-
-def closed_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions that no row later than the newest one seen can extend."""
-    newest = sessions.select(F.max("session_end")).scalar()
-    return sessions.where(F.col("session_end") + F.make_dt_interval(mins=F.lit(gap_minutes)) < newest)
+    rows = rows.select(utc_date("created_at").alias("day"), "source", "user_id")
+    kinds = F.when(is_search, "searchers").when(F.col("source") == CLICK_OUT, "clickers").otherwise("savers")
+    accounts = rows.where(F.col("user_id").isNotNull()).select("day", kinds.alias("source"), "user_id").dropDuplicates(["day", "source", "user_id"])
+    count = lambda batch: batch.groupBy("day", "source").agg(F.count(F.lit(1)).alias("n"))
+    parts = [BatchParts(spark, f"{root}/{name}", "day date, source string, n bigint") for name in ("rows", "accounts")]
+    store_batches(rows, parts[0], count)
+    store_batches(accounts, parts[1], count)
+    total = lambda source, name: F.coalesce(F.sum(F.when(F.col("source") == source, F.col("n"))), F.lit(0)).alias(name)
+    columns = {"search_rows": SEARCH_HISTORY, "area_rows": SEARCH_AREA_HISTORY, "searchers": "searchers", "click_rows": CLICK_OUT, "save_rows": SAVED, "clickers": "clickers", "savers": "savers"}
+    both = parts[0].read().unionByName(parts[1].read())
+    return publish(both.groupBy("day").agg(*(total(source, name) for name, source in columns.items())), root, "daily_funnel")
 
 
 def stream_search_sessions(
@@ -321,21 +261,16 @@ def stream_search_sessions(
 ) -> DataFrame:
     """Search sessions kept as rows stream in; a late row may extend or join sessions already stored.
 
-    When the input is used up, the sessions closed so far replace the table ``closed_search_sessions`` of ``closed``
-    (by default in the job's own folder).
+    Sessions that are closed replace the table ``closed_search_sessions`` of ``closed`` (by default in the job's own folder).
     """
     root = stream_root(spark, "search_sessions", source_dir, gap_minutes)
-    table = BatchTable(spark, f"{root}/sessions", SESSION_SCHEMA, lambda parts: merge_sessions(parts, gap_minutes))
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
     rows = exclude_static(search_stream(spark, source_dir).where(F.col("user_id").isNotNull()), excluded)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch_sessions(batch, gap_minutes), batch_id)
-
-    _foreach(rows.select("user_id", "created_at", "is_image_area", "text"), root, handle)
-    sessions = session_result(table.read())
-    (closed or TableStore(spark, root)).replace(closed_sessions(sessions, gap_minutes), CLOSED_SESSIONS)
-    return sessions
+    parts = BatchParts(spark, f"{root}/changes", CHANGES)
+    store_batches(session_changes(rows, gap_minutes), parts, mode="update")
+    sessions = publish(current_sessions(parts.read()), root, "search_sessions")
+    (closed or TableStore(spark, root)).replace(sessions.where("closed").drop("closed"), CLOSED_SESSIONS)
+    return sessions.drop("closed")
 
 
 def stream_trending_ngrams(
@@ -353,30 +288,30 @@ def stream_trending_ngrams(
 
     at = resolve_as_of(spark, as_of)
     root = stream_root(spark, "trending_ngrams", source_dir, at, cfg)
-    landed = {name: BatchTable(spark, f"{root}/landed/{name}", _ddl(name)) for name in EVENT_LOGS}
+    # One table of landed rows for all logs, so that a batch is stored as a whole.
+    landed = BatchParts(spark, f"{root}/landed", _LANDED)
     store = default_store(spark)
     excluded = read_table(spark, source_dir, EXCLUDED_USER_IDS)
-    search_start = F.lit(to_utc(at) - timedelta(hours=cfg.lookback_hours)).cast("timestamp")
-    conv_start = F.lit(to_utc(at) - timedelta(hours=cfg.attribution_lookback_hours)).cast("timestamp")
+    start = lambda hours: F.lit(to_utc(at) - timedelta(hours=hours)).cast("timestamp")
+    hours = F.when(F.col("source").isin(*IMAGE_COLUMN), start(cfg.lookback_hours)).otherwise(start(cfg.attribution_lookback_hours))
+
+    def refresh() -> str:
+        rows = landed.read()
+        logs = {name: rows.where(F.col("source") == name).withColumnRenamed("search_image_url", IMAGE_COLUMN.get(name, "search_image_url")) for name in EVENT_LOGS}
+        sources = Sources(**{name: log.select(*(f.name for f in SCHEMAS[name].fields)) for name, log in logs.items()}, excluded_user_ids=excluded)
+        return store.replace(trends.trending_ngrams(sources, at, cfg), cfg.table_name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for name in EVENT_LOGS:
-            start = search_start if name in IMAGE_COLUMN else conv_start
-            part = batch.where((F.col("source") == name) & (F.col("created_at") >= start))
-            cols = [f.name for f in SCHEMAS[name].fields]
-            renamed = part.withColumn(IMAGE_COLUMN[name], F.col("search_image_url")) if name in IMAGE_COLUMN else part
-            landed[name].add(renamed.select(*cols), batch_id)
-        store.replace(landed_trends(), cfg.table_name)
-
-    def landed_trends() -> DataFrame:
-        sources = Sources(**{name: landed[name].read() for name in EVENT_LOGS}, excluded_user_ids=excluded)
-        return trends.trending_ngrams(sources, at, cfg)
-
-    _foreach(log_stream(spark, source_dir), root, handle)
+        landed.add(batch, batch_id)
+        refresh()
+
+    query = (
+        log_stream(spark, source_dir).where(F.col("created_at") >= hours).writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    )
+    run_to_end(query)
     # Another run may have replaced the table since this stream last had input.
-    current = spark.read.parquet(store.replace(landed_trends(), cfg.table_name))
-    return current.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
+    return spark.read.parquet(refresh()).select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
 
 
-def _ddl(name: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+_LANDED = "source string, created_at timestamp, user_id string, item_id string, text string, search_image_url string"

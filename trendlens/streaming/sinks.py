@@ -1,73 +1,37 @@
-"""Exactly-once result tables for ``foreachBatch`` sinks.
+"""Exactly-once parts for ``foreachBatch`` sinks.
 
-A ``BatchTable`` is a folder of immutable parts. Each micro-batch adds what it contributes, and nothing that an earlier
-batch wrote is read or rewritten for it. Readers combine the parts. So that they never meet many, every ``FAN_IN``
-parts are merged into one, every ``FAN_IN`` of those into a larger one, and so on: a row is rewritten once for each
-power of ``FAN_IN`` that the number of batches reaches.
-
-A part is named for the first and last batch it holds and counts once Spark's job commit has written its ``_SUCCESS``
-marker. A replayed batch that already committed is skipped, one that failed half-way is written again under a new
-name, and a merge that failed leaves the smaller parts in use. Merged parts stay on disk, as a reader may still use them.
+Each micro-batch writes what it contributes as plain Parquet in a folder of its own, with its number in column
+``batch_id``. A part counts once Spark's job commit has written its ``_SUCCESS`` marker. A replayed batch that
+already committed is skipped; one that failed half-way is written again under a new name.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.sources.store import list_children, path_exists
 
-FAN_IN = 10
-
-
-class BatchTable:
-    """``combine`` turns the union of any parts into the rows they stand for together; without it, all rows stay."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.combine = combine or (lambda parts: parts)
+class BatchParts:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def parts(self, first: int = 0, last: float = float("inf")) -> list[tuple[int, int, str]]:
-        """The fewest committed parts that hold the batches from ``first`` to ``last``, each batch once."""
-        found = []
-        for child in list_children(self.spark, self.path):
-            if child.startswith("batches="):
-                start, end, _ = child[len("batches=") :].split("-")
-                if first <= int(start) and int(end) <= last:
-                    found.append((int(start), -int(end), child))
-        chosen: list[tuple[int, int, str]] = []
-        for start, end, child in sorted(found):
-            if (not chosen or start > chosen[-1][1]) and path_exists(self.spark, f"{self.path}/{child}/_SUCCESS"):
-                chosen.append((start, -end, child))
-        return chosen
+    def committed(self) -> dict[int, str]:
+        """The folder of each batch that is stored."""
+        names = [name for name in list_children(self.spark, self.path) if name.startswith("batch=")]
+        return {int(name.split("=")[1].split("-")[0]): f"{self.path}/{name}" for name in names if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")}
 
-    def read(self, first: int = 0, last: float = float("inf")) -> DataFrame:
-        paths = [f"{self.path}/{child}" for _, _, child in self.parts(first, last)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.combine(self.spark.read.schema(self.schema).parquet(*paths))
+    def read(self) -> DataFrame:
+        schema = f"{self.schema}, batch_id bigint"
+        paths = list(self.committed().values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Store what a batch contributes; False, and nothing changed, if that batch is stored already."""
-        if any(start <= batch_id <= end for start, end, _ in self.parts()):
+        if batch_id in self.committed():
             return False
-        self._write(rows, batch_id, batch_id)
-        size = FAN_IN
-        while (batch_id + 1) % size == 0:
-            self._write(self.read(batch_id + 1 - size, batch_id), batch_id + 1 - size, batch_id)
-            size *= FAN_IN
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
         return True
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        rows.write.parquet(f"{self.path}/batches={first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}")
-
-
-def totals(keys: Sequence[str], sums: Sequence[str], mins: Sequence[str] = (), maxs: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
-    """Combine parts into one row per key: counts add up, minima and maxima combine. A NULL key part is its own group."""
-    aggregates = [F.sum(c).alias(c) for c in sums] + [F.min(c).alias(c) for c in mins] + [F.max(c).alias(c) for c in maxs]
-    return lambda parts: parts.groupBy(*keys).agg(*aggregates)
