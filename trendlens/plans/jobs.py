@@ -25,7 +25,7 @@ from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
 from trendlens.functions.text import build_ngrams, tokenize
 from trendlens.functions.time import utc_date
-from trendlens.operators import analytics, approx, forecast, graph, journeys, learn, quality, report, spelling
+from trendlens.operators import analytics, approx, bursts, forecast, graph, journeys, learn, quality, report, spelling
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
@@ -631,6 +631,25 @@ def ngram_demand_forecast(spark: SparkSession, source_dir: str, day=None, cfg: T
     return forecast.forecast_users(daily, day)
 
 
+def ngram_bursts(spark: SparkSession, source_dir: str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """When each n-gram was searched unusually often: start, end and strength of every burst."""
+    rows = _all_clean_rows(spark, source_dir)
+    daily = analytics.ngram_daily_stats(rows, cfg.ngrams_n, cfg.minimum_token_length, cfg.stop_words)
+    searchers = rows.select(utc_date("created_at").alias("day"), "user_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("users"))
+    return bursts.ngram_bursts(daily, searchers)
+
+
+def conversion_survival_curves(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """How long searches take to lead to a click-out or save, by search type, allowing for searches still open at as_of."""
+    at = F.lit(resolve_as_of(spark, as_of)).cast("timestamp")
+    return journeys.conversion_survival(_all_clean_rows(spark, source_dir), scan_sources(spark, source_dir), at)
+
+
+def query_completions(spark: SparkSession, source_dir: str, k: int = 10, min_users: int = 2) -> DataFrame:
+    """For whatever a user has typed so far, the most popular searches that continue it, as a lookup table."""
+    return journeys.query_completions(_all_clean_rows(spark, source_dir), k, min_users)
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 
