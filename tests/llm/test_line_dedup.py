@@ -42,6 +42,13 @@ def test_missing_ids_and_empty_table(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_document_with_many_lines(spark):
+    text = "\n".join(f"this is line {i}" for i in range(300_000))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "this is line 7\nand one more line")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: (text, 300_000, 0), 2: ("", 300_000, 300_000), 3: ("and one more line", 2, 1)}
+
+
 def test_minimal_hash_is_minimal_and_perfect():
     for n in (0, 1, 2, 63, 5000):
         keys = np.random.default_rng(n).integers(0, 2**64, n, np.uint64)

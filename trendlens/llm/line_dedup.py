@@ -16,17 +16,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from trendlens.llm.minimal_hash import MinimalHash
 from trendlens.llm.words import ASCII_LOWER, slices
 from trendlens.sources.store import run_dir
 
-_SPACE = " \t\n\x0b\x0c\r"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Lines whose hashes a shard holds at most, about.
+SHARD_LINES = 1 << 22
 #: Stands for a null doc_id: after all others.
 _LAST = 2**63 - 1
 _INDEX = "sizes binary, words binary, marks binary, n_docs binary, firsts binary"
@@ -104,11 +106,11 @@ def _ask_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """(doc_id, keys): for each document that loses lines, the hashes of their keys. A null doc_id is the largest long."""
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = run_dir(spark, "line_hashes")
-    shard = F.pmod(F.shiftright("key", 20), F.lit(shards)).cast("int")
-    line_hashes(docs, min_chars).withColumn("shard", shard).write.parquet(path)
+    line_hashes(docs, min_chars).write.parquet(path)
     lines = spark.read.parquet(path)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines.count() // SHARD_LINES)
+    lines = lines.withColumn("shard", F.pmod(F.shiftright("key", 20), F.lit(shards)).cast("int"))
     repeated = (
         lines.groupBy("shard", "key", "mark")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n_docs"))
@@ -137,6 +139,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return drops.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
+@F.pandas_udf(StructType().add("text", StringType()).add("n_dropped", LongType()))
+def _without_lines(text: pd.Series, keys: pd.Series) -> pd.DataFrame:
+    """Each text without the lines whose key has one of the hashes."""
+    rows = []
+    for whole, gone in zip(text, keys):
+        if gone is None:
+            rows.append((None, 0))
+            continue
+        gone, raw = set(gone.tolist()), whole.encode()
+        hashes = (xxhash.xxh64_intdigest(line.strip(), 42) for line in raw.translate(ASCII_LOWER).split(b"\n"))
+        lines = raw.split(b"\n")
+        kept = [line for line, key in zip(lines, hashes) if (key - 2**64 if key >> 63 else key) not in gone]
+        rows.append((b"\n".join(kept).decode(), len(lines) - len(kept)))
+    return pd.DataFrame(rows, columns=["text", "n_dropped"])
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with the remaining lines in text, plus n_lines and n_dropped.
 
@@ -147,16 +165,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     gone = repeated_lines(docs, min_chars).select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys"))
     joined = docs.join(gone, F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)) == F.col("__doc"), "left")
     text = F.coalesce("text", F.lit(""))
-    key = lambda line: F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _LOWER)
-    kept = F.filter(
-        F.split(text, "\n", -1),
-        lambda line: (F.char_length(key(line)) < min_chars) | ~F.array_contains("__keys", F.xxhash64(key(line))),
-    )
     lines = lambda column: F.char_length(column) - F.char_length(F.replace(column, F.lit("\n"), F.lit(""))) + 1
+    # Only texts that lose lines are sent to Python.
+    left = _without_lines(F.when(F.col("__keys").isNotNull(), text), "__keys")
     return (
-        joined.withColumn("n_lines", lines(text).cast("long"))
-        .withColumn("__kept", F.when(F.col("__keys").isNotNull(), kept))
-        .withColumn("n_dropped", F.when(F.col("__kept").isNull(), F.lit(0)).otherwise(F.col("n_lines") - F.size("__kept")).cast("long"))
-        .withColumn("text", F.when(F.col("__kept").isNull(), text).otherwise(F.array_join("__kept", "\n")))
-        .drop("__doc", "__keys", "__kept")
+        joined.withColumn("__left", left)
+        .withColumn("n_lines", lines(text).cast("long"))
+        .withColumn("n_dropped", F.col("__left.n_dropped"))
+        .withColumn("text", F.coalesce("__left.text", text))
+        .drop("__doc", "__keys", "__left")
     )
