@@ -37,7 +37,29 @@ def test_boxes_between_paragraphs_without_an_article_element():
         assert main_text(f"<body>{page}{link * 5}<p>Small print</p></body>") == text
     assert main_text(f"<body>{first}{link * 2}{second}</body>") == text.replace("\n", "\nRead this too\nRead this too\n")
     assert main_text(f"<body>{first}{link * 3}{second}</body>") == "And the second half."
-    assert main_text(f"<div>{first}</div>{box * 3}<div>{second}</div>") == "And the second half."
+    assert main_text(f"<div>{first}</div>{box * 3}<div>{second}</div>") == text
+
+
+@pytest.mark.parametrize("names", ['class="share price"', 'class="social history"', 'class="related-work"', 'id="banner-years"', 'class="menu-prices"', 'class="ad-hoc notes"'])
+@pytest.mark.parametrize("page", ["<article><p>One.</p>{}<p>Three.</p></article>", "<div><p>One.</p>{}<p>Three.</p></div>"])
+def test_text_under_a_telling_word_stays(page, names):
+    assert main_text(page.format(f"<div {names}>Two of it.</div>")) == "One.\nTwo of it.\nThree."
+
+
+@pytest.mark.parametrize("names", ["class=article-comments", "class=post-comments", 'class="comments with-avatars"', "id=page-footer", 'class="cookie-notice content"', "class=share", 'class="social share-bar"', "role=navigation"])
+@pytest.mark.parametrize("page", ["<article><p>One.</p><p>Two.</p>{}</article>", "<div><p>One.</p><p>Two.</p>{}</div>"])
+def test_furniture_goes_whatever_else_it_is_called(page, names):
+    assert main_text(page.format(f"<div {names}><p>This is none of it.</p></div>")) == "One.\nTwo."
+
+
+def test_menus_without_markup_of_their_own():
+    menu = "<div>Home</div><div>News</div>"
+    assert main_text(menu) == ""
+    assert main_text(f"{menu}<div><p>A sentence of the text.</p></div>{menu}") == "A sentence of the text."
+
+
+def test_links_in_the_header_of_an_article():
+    assert main_text("<article><header><h1><a href=/1>The title</a></h1><a href=/s>Share this</a></header><p>Text.</article>") == "The title\nText."
 
 
 def test_two_articles_and_odd_pages():
@@ -76,7 +98,7 @@ def test_head_ends_without_an_end_tag():
 
 
 def test_many_open_elements():
-    assert main_text("<div>" * 50_000 + "<li class=ad>no</li></ul><li>yes" * 50_000).count("yes") == 50_000
+    assert main_text("<div>" * 50_000 + "<li class=ad>no</li></ul><li>yes, it is." * 50_000).count("yes") == 50_000
 
 
 def test_rows(spark):

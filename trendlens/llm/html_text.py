@@ -1,11 +1,12 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped so that each block element gives one line. Scripts, menus, forms, adverts, comments and the like, known
-by element or by class, id and role, give empty lines, as do lines outside an article that are mostly links. The lengths of
-``WINDOW`` lines at a time are then summed along the page. Where the sum rises from zero the text surges, where it falls
-back to zero it dives; of all such stretches, the one with most text is the article, and everything between its ends is kept.
-The edges of an article or main element always separate stretches, and a gap inside one never does. Elsewhere, a gap between two
-lines of the same container never does: a div, section or table cell, or all that stands in one named as content.
+Markup is stripped so that each block element gives one line. The lengths of ``WINDOW`` lines at a time are summed along the page. Where the
+sum rises from zero the text surges, where it falls back to zero it dives; of all such stretches, the one with most text is the article, and everything
+between its ends is kept.
+
+Outside an article element, a line's length counts only as far as it is text: lines that are mostly links and bare labels, like those of a menu,
+count nothing. Menus, footers, sidebars, forms and reader comments, known by element or name, give an empty line. Adverts and other boxes
+that stand within texts give none, so they never part a text. The edges of an article or main element always part stretches, and nothing inside one does.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +38,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = frozenset("nav aside footer form button select dialog menu object canvas audio video".split())
 _ARTICLE = frozenset(["article", "main"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDS_P = frozenset(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav "
     "ol p pre search section summary table ul".split()
@@ -53,29 +56,47 @@ _SCOPES = {
     "p": (*_SCOPE, "button"), "li": (*_SCOPE, "ul", "ol", "menu"), "dt": (*_SCOPE, "dl"), "dd": (*_SCOPE, "dl"),
     "option": ("select", "datalist"), "optgroup": ("select", "datalist"), **dict.fromkeys(("table", "tr", *_CELLS, *_ROW_GROUPS), ("table",)),
 }
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_LEFT_OUT_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
-    "footer gdpr login menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion related replies search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_WORD = re.compile(r"[a-z]+")
+#: Names of parts that are never text, whatever other names stand beside them.
+_PARTS = frozenset(
+    "breadcrumb breadcrumbs comment comments complementary contentinfo disqus footer nav navbar navigation pagination replies sidebar".split()
+)
+#: The same for boxes that may stand within a text.
+_BOXES = frozenset("ad ads advert adverts advertisement advertising consent cookie cookies gdpr modal newsletter popup sponsor sponsored".split())
+#: Names that are also ordinary words: they count only if no other name says what the element holds.
+_MAYBE = frozenset("banner header login menu notice notices notification promo promotion related search share sharing signup social subscribe toolbar widget".split())
+#: What may be added to a name, as in ``post-comments`` or ``footer-inner``.
+_ADDED = frozenset(
+    "area article bar block blog bottom box container content end entry footer global header inner items left links list main outer page post primary reader right "
+    "secondary section site sticky top user wrap wrapper".split()
 )
-_CONTENT_NAMES = frozenset("content main article body post entry".split())
-_KEPT_NAMES = _CONTENT_NAMES | frozenset("page wrapper container has with no without".split())
-_CONTAINERS = frozenset("div section td".split())
-_WORD = re.compile(r"[A-Za-z]+")
+#: A line in one of these outside an article may be a label.
+_LABELLED = frozenset("div li td th dt dd span section summary label".split())
+
 
+def _names(rest: str) -> list[list[set[str]]]:
+    """The words of each name in each of an element's naming attributes."""
+    return [[set(_WORD.findall(name)) for name in "".join(found).lower().split()] for found in _NAMES.findall(rest)]
 
-def _name_words(rest: str) -> set[str]:
-    return {w.lower() for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found))}
 
+def _is(name: set[str], kinds: frozenset[str]) -> bool:
+    return bool(name & kinds) and name <= kinds | _ADDED | _PARTS | _BOXES | _MAYBE
 
-def _left_out(name: str, rest: str, in_article: bool) -> bool:
+
+def _left_out(name: str, rest: str, in_article: bool) -> str:
+    """``part`` or ``box`` if the element isn't text, else nothing."""
     if name in _LEFT_OUT or (name == "header" and not in_article):
-        return True
+        return "part"
     if not rest or name in ("html", "head", "body") or name in _ARTICLE:
-        return False
-    words = _name_words(rest)
-    return bool(words & _LEFT_OUT_NAMES or ("header" in words and not in_article)) and not words & _KEPT_NAMES
+        return ""
+    named = _names(rest)
+    if any(_is(own, _PARTS) for names in named for own in names):
+        return "part"
+    if any(_is(own, _BOXES) for names in named for own in names):
+        return "box"
+    maybe = _MAYBE - {"header"} if in_article else _MAYBE
+    return "box" if any(names and all(_is(own, maybe) or own <= _ADDED for own in names) and any(_is(own, maybe) for own in names) for names in named) else ""
 
 
 class _Open:
@@ -105,29 +126,29 @@ class _Open:
             self.end(other)
 
 
-def lines(html: str) -> Iterator[tuple[str, int, int]]:
-    """Text of each block, what counts of its length, and the number of its container (0: none).
-
-    Lines are empty where something is left out or an article starts or ends.
-    """
+def lines(html: str) -> Iterator[tuple[str, int]]:
+    """Text of each block and what counts of its length. Lines are empty where a part is left out or an article starts or ends."""
     parts: list[str] = []
     linked = at = article = level = 0
-    link, hidden, opened = False, "", _Open()
-    own = seen = 0
-    containers: list[tuple[int, int, bool]] = [(-1, 0, False)]  # place among the open elements, number, named as content
+    link, hidden, kind, opened = False, "", "", _Open()
+    holder = "body"  # the element that the present line stands in
 
-    def block() -> Iterator[tuple[str, int, int]]:
+    def block() -> Iterator[tuple[str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
-        if text:
-            yield text, len(text) if article or 2 * linked < len(text) else 0, own
         parts.clear()
-        linked = 0
+        mostly, linked = 2 * linked >= len(text), 0
+        if text and article:
+            # An article's own header has its title, and links that are none of its text.
+            if not (mostly and opened.places["header"] and holder not in _HEADINGS):
+                yield text, len(text)
+        elif text:
+            label = holder in _LABELLED and len(text.split()) < 3 and text[-1].isalnum()
+            yield text, 0 if mostly or label else len(text)
 
     for mark in _MARKUP.finditer(html):
         if not hidden and mark.start() > at:
             parts.append(html[at : mark.start()])
-            own = containers[-1][1]
             linked += (mark.start() - at) * link
         at = mark.end()
         name = (mark["name"] or "").lower()
@@ -135,62 +156,64 @@ def lines(html: str) -> Iterator[tuple[str, int, int]]:
             continue
         starts = not mark["end"] and name not in _VOID
         if name not in _INLINE or name == hidden:
+            if not hidden and name not in _INLINE:
+                yield from block()
             opened.end(name) if mark["end"] else opened.make_way(name)
         if hidden:
             if len(opened.names) > level:
                 if starts and (name not in _INLINE or name == hidden):
                     opened.start(name)
                 continue
-            if hidden not in _INLINE:
-                yield "", 0, 0
+            if hidden not in _INLINE and kind == "part":
+                yield "", 0
             hidden = ""
-        while containers[-1][0] >= len(opened.names):
-            containers.pop()
-        left_out = starts and _left_out(name, mark["rest"], article > 0)
-        if left_out:
+        if starts and (kind := _left_out(name, mark["rest"], article > 0)):
             hidden, level = name, len(opened.names)
-        elif starts and name in _CONTAINERS:
-            named = not _CONTENT_NAMES.isdisjoint(_name_words(mark["rest"]))
-            if named or not containers[-1][2]:
-                seen += 1
-                containers.append((len(opened.names), seen, named))
-        if left_out or (starts and name not in _INLINE):
+        if hidden or (starts and name not in _INLINE):
             opened.start(name)
         if name == "br":
             parts.append(" ")
-        if name == "a" and not left_out:
+        if name == "a" and not hidden:
             link = not mark["end"]
-        if left_out:
-            if name not in _INLINE:
-                yield from block()
-        elif name not in _INLINE:
-            yield from block()
+        if not hidden and name not in _INLINE:
+            holder = opened.names[-1] if opened.names else "body"
             if name in _ARTICLE:
                 if article == (1 if mark["end"] else 0):
-                    yield "", ENDS if mark["end"] else STARTS, 0
+                    yield "", ENDS if mark["end"] else STARTS
                 article = max(0, article + (-1 if mark["end"] else 1))
     if not hidden:
         parts.append(html[at:])
-        own = containers[-1][1]
     yield from block()
 
 
+def stretches(lengths: list[int]) -> Iterator[tuple[int, int, int]]:
+    """First line, end and size of each stretch of text between a surge and a dive of the windows' sums."""
+    before = [0, *accumulate(lengths)]
+    start = None
+    for n, length in enumerate(lengths):
+        if length and before[n] == before[max(0, n - WINDOW)]:  # the window before this line has no text
+            if start is not None:
+                yield start, last + 1, before[n] - before[start]
+            start = n
+        if length:
+            last = n
+    if start is not None:
+        yield start, last + 1, before[-1] - before[start]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     rows = list(lines(html or ""))
-    best, best_size, start, last, size = (0, 0), 0, 0, 0, 0
-    in_article = False
-    for n, (_, length, own) in enumerate([*rows, ("", ENDS, 0)]):
-        fell = length > 0 and n - last > WINDOW  # the sum was zero since the last text
-        if length < 0 or (fell and not in_article and not (own and own == rows[last][2])):
-            if size > best_size:
-                best, best_size = (start, last + 1), size
-            size = 0
-        if length < 0:
-            in_article = length == STARTS
-        elif length:
-            start, last, size = start if size else n, n, size + length
-    return "\n".join(text for text, _, _ in rows[slice(*best)] if text)
+    edges = [-1, *(n for n, (_, length) in enumerate(rows) if length < 0), len(rows)]
+    found = [(0, 0, 0)]
+    for edge, end in pairwise(edges):
+        first, lengths = edge + 1, [length for _, length in rows[edge + 1 : end]]
+        if edge >= 0 and rows[edge][1] == STARTS:
+            found.append((first, end, sum(lengths)))
+        else:
+            found += [(first + a, first + b, size) for a, b, size in stretches(lengths)]
+    first, end, _ = max(found, key=lambda stretch: stretch[2])
+    return "\n".join(text for text, _ in rows[first:end] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:
