@@ -114,7 +114,8 @@ def _search_block(rows: DataFrame, items: list[tuple[str | None, str | None]], w
                 own = words_of(row["text"])
                 held.append(np.fromiter(map(number, own, repeat(0)), np.int64, len(own)))
                 shard.append(row)
-                words += len(own)
+                # Rows without words take memory too.
+                words += max(len(own), len(row["text"] or "") // 8) + 8
                 if words >= SHARD_WORDS:
                     yield _search(phrases, shard, held)
                     shard, held, words = [], [], 0
