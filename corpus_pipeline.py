@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; ``run`` writes what a stage returns and the next stage
 reads it again. ``sf_dir`` holds the tables documents, labels and benchmark. All stages but the last return the
 columns of documents.
+
+Every stage takes null and empty texts as texts without words, rows that share a doc_id as they come, and empty tables, which
+stay empty. A null doc_id names no document: such rows are only dropped for what their text is.
 """
 
 from __future__ import annotations
@@ -15,15 +18,24 @@ from trendlens.llm.queries import table, vocabulary_file
 from trendlens.sources.store import run_dir
 
 
+#: A document with less than this share of its text left, once lines of earlier documents are gone, is a copy of those.
+OWN_SHARE = 0.2
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifiers accept."""
     return quality.keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the lines that an earlier document has; documents left without text go."""
-    kept = line_dedup.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) != ""))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Texts without the lines that an earlier document has.
+
+    Documents that consist of such lines for the most part go as a whole: what is left of a near copy is a scrap, in which
+    the next stage could no longer see the copy. Texts that lose nothing stay, empty ones too.
+    """
+    sized = docs.withColumn("__chars", F.char_length("text"))
+    kept = line_dedup.drop_repeated_lines(sized).withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.where((F.col("n_dropped") == 0) | (F.col("n_chars") >= OWN_SHARE * F.col("__chars"))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
