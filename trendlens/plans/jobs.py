@@ -25,7 +25,7 @@ from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
 from trendlens.functions.text import build_ngrams, tokenize
 from trendlens.functions.time import utc_date
-from trendlens.operators import analytics, approx, bursts, forecast, graph, journeys, learn, quality, report, spelling
+from trendlens.operators import accounts, analytics, approx, bursts, forecast, graph, journeys, learn, quality, report, spelling
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
 from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
@@ -645,6 +645,22 @@ def conversion_survival_curves(spark: SparkSession, source_dir: str, as_of=None)
     return journeys.conversion_survival(_all_clean_rows(spark, source_dir), scan_sources(spark, source_dir), at)
 
 
+def saved_query_sequences(spark: SparkSession, source_dir: str, min_users: int = 2) -> DataFrame:
+    """Query sequences that several people search within a session before saving a listing."""
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    src = scan_sources(spark, source_dir)
+    return journeys.saved_query_sequences(analytics.session_rows(src), src, min_users)
+
+
+def similar_item_accounts(spark: SparkSession, source_dir: str, min_items: int = 3, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of accounts that clicked or saved mostly the same listings, to find duplicate or coordinated accounts."""
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    src = scan_sources(spark, source_dir)
+    rows = src.click_out.select("user_id", "item_id").unionByName(src.saved.select("user_id", "item_id"))
+    known = exclude_users(rows, src.excluded_user_ids).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return accounts.similar_item_accounts(known, min_items, min_similarity)
+
+
 def query_completions(spark: SparkSession, source_dir: str, k: int = 10, min_users: int = 2) -> DataFrame:
     """For whatever a user has typed so far, the most popular searches that continue it, as a lookup table."""
     return journeys.query_completions(_all_clean_rows(spark, source_dir), k, min_users)

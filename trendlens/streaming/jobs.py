@@ -154,10 +154,10 @@ def clean_search_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _bigrams(rows: DataFrame, cfg: TrendConfig) -> DataFrame:
-    toks = tokenize("text", cfg.minimum_token_length, cfg.stop_words)
-    return rows.select("*", F.explode(ngram_structs(toks, cfg.ngrams_n)).alias("__g")).select(
-        "*", F.col("__g.ngram").alias("ngram")
-    ).drop("__g")
+    # Tokens are a column of their own, so that a text is split once and not for each of its n-grams.
+    tokens = rows.withColumn("__tokens", tokenize("text", cfg.minimum_token_length, cfg.stop_words))
+    grams = tokens.select("*", F.explode(ngram_structs("__tokens", cfg.ngrams_n)).alias("__g"))
+    return grams.select("*", F.col("__g.ngram").alias("ngram")).drop("__g", "__tokens")
 
 
 # ---------------------------------------------------------------- jobs
