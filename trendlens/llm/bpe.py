@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.words import ragged, slices, span_hashes
 
 #: Bytes of fragments whose ids a task keeps before it starts anew.
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 20
 
 
 def _byte_of_char() -> dict[str, int]:
