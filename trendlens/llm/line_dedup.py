@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -139,20 +138,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return drops.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
-@F.pandas_udf(StructType().add("text", StringType()).add("n_dropped", LongType()))
-def _without_lines(text: pd.Series, keys: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(StructType().add("text", StringType()).add("n_dropped", LongType()))
+def _without_lines(text: pa.Array, keys: pa.Array) -> pa.Array:
     """Each text without the lines whose key has one of the hashes."""
-    rows = []
-    for whole, gone in zip(text, keys):
-        if gone is None:
-            rows.append((None, 0))
+    texts, dropped = [], []
+    for whole, hashes in zip(text, keys):
+        if not hashes.is_valid:
+            texts.append(None)
+            dropped.append(0)
             continue
-        gone, raw = set(gone.tolist()), whole.encode()
-        hashes = (xxhash.xxh64_intdigest(line.strip(), 42) for line in raw.translate(ASCII_LOWER).split(b"\n"))
+        gone, raw = set(hashes.values.to_pylist()), whole.as_py().encode()
+        own = (xxhash.xxh64_intdigest(line.strip(), 42) for line in raw.translate(ASCII_LOWER).split(b"\n"))
         lines = raw.split(b"\n")
-        kept = [line for line, key in zip(lines, hashes) if (key - 2**64 if key >> 63 else key) not in gone]
-        rows.append((b"\n".join(kept).decode(), len(lines) - len(kept)))
-    return pd.DataFrame(rows, columns=["text", "n_dropped"])
+        kept = [line for line, key in zip(lines, own) if (key - 2**64 if key >> 63 else key) not in gone]
+        texts.append(b"\n".join(kept))
+        dropped.append(len(lines) - len(kept))
+    return pa.StructArray.from_arrays([pa.array(texts, pa.binary()).cast(pa.string()), pa.array(dropped, pa.int64())], ["text", "n_dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
