@@ -25,10 +25,10 @@ from trendlens.config import TrendConfig, trends_table_name
 from trendlens.functions.runs import AS_OF, DailyRuns, Run, Runs, to_utc
 from trendlens.functions.text import build_ngrams, tokenize
 from trendlens.functions.time import utc_date
-from trendlens.operators import accounts, analytics, approx, bursts, forecast, graph, journeys, learn, quality, report, spelling
+from trendlens.operators import accounts, analytics, approx, bursts, forecast, graph, journeys, learn, paths, quality, report, spelling, stability
 from trendlens.operators.attribution import first_conversion
 from trendlens.operators.ngrams import explode_ngrams, search_tokens as add_tokens
-from trendlens.operators.scoring import TREND_COLUMNS, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k
+from trendlens.operators.scoring import TREND_COLUMNS, converted, converting_users as converting_users_agg, ngram_stats, ngram_totals as ngram_totals_agg, rank_trends as rank_rows, top_k, weighted_conversions
 from trendlens.operators.searches import clean_searches as clean_rows, eligible_searches as eligible_rows, exclude_users, unified_searches as unified_rows
 from trendlens.plans import trends
 from trendlens.sources.store import TableStore, default_store, shared_dir
@@ -652,6 +652,24 @@ def saved_query_sequences(spark: SparkSession, source_dir: str, min_users: int =
     return journeys.saved_query_sequences(analytics.session_rows(src), src, min_users)
 
 
+def query_path_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each query contributes to sessions with a click-out or save, crediting whole search paths."""
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    src = scan_sources(spark, source_dir)
+    return paths.query_path_credit(analytics.session_rows(src), src)
+
+
+def trend_list_stability(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """How likely each top n-gram would still be listed had a slightly different set of people searched."""
+    shared_dir(spark)  # makes sure checkpoints have a folder
+    occurrences = _occurrences(spark, source_dir, as_of, cfg)
+    shares = occurrences.groupBy("ngram", "user_id").agg(
+        F.sum(weighted_conversions(cfg)).alias("weighted"), F.max(converted().cast("int")).alias("converting")
+    )
+    accounts = clean_searches(spark, source_dir, as_of, cfg.lookback_hours).select("user_id").distinct().checkpoint()
+    return stability.trend_list_stability(shares, accounts, cfg.top_k)
+
+
 def similar_item_accounts(spark: SparkSession, source_dir: str, min_items: int = 3, min_similarity: float = 0.5) -> DataFrame:
     """Pairs of accounts that clicked or saved mostly the same listings, to find duplicate or coordinated accounts."""
     shared_dir(spark)  # makes sure checkpoints have a folder
