@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import bpe, decontamination, line_dedup, quality, simhash
-from trendlens.llm.queries import table, vocabulary_file
+from trendlens.llm.queries import bound_batches, table, vocabulary_file
 from trendlens.sources.store import run_dir
 
-
 #: A document with less than this share of its text left, once lines of earlier documents are gone, is a copy of those.
 OWN_SHARE = 0.2
 
@@ -33,6 +32,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents that consist of such lines for the most part go as a whole: what is left of a near copy is a scrap, in which
     the next stage could no longer see the copy. Texts that lose nothing stay, empty ones too.
     """
+    bound_batches(spark)
     sized = docs.withColumn("__chars", F.char_length("text"))
     kept = line_dedup.drop_repeated_lines(sized).withColumn("n_chars", F.char_length("text").cast("long"))
     return kept.where((F.col("n_dropped") == 0) | (F.col("n_chars") >= OWN_SHARE * F.col("__chars"))).select(docs.columns)
@@ -40,6 +40,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    bound_batches(spark)
     return simhash.keep_one_per_group(docs)
 
 
@@ -50,6 +51,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text that is left."""
+    bound_batches(spark)
     return bpe.encode(docs, vocabulary_file())
 
 
