@@ -58,6 +58,7 @@ def attribute_conversions(searches: DataFrame, conversions: DataFrame) -> DataFr
         F.coalesce(F.col("first_click_at") >= F.col("created_at"), F.lit(False)).alias("clicked"),
         F.coalesce(F.col("first_save_at") >= F.col("created_at"), F.lit(False)).alias("saved"),
         F.col("first_click_at"),
+        F.col("first_save_at"),
     )
 
 

@@ -393,15 +393,7 @@ def trend_rank_changes(spark: SparkSession, source_dir: str, as_of=None, cfg: Tr
 
 def trends_by_source(spark: SparkSession, source_dir: str, as_of=None, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Separate top-k lists for text searches and for image-area searches; conversions from both logs."""
-    src = scan_sources(spark, source_dir)
-    at = resolve_as_of(spark, as_of)
-    text_only = src.replace(search_area_history=src.empty_like("search_area_history"))
-    area_only = src.replace(search_history=src.empty_like("search_history"))
-    parts = [
-        trends.trending_ngrams(text_only, at, cfg).select(F.lit("text").alias("source"), *TREND_COLUMNS),
-        trends.trending_ngrams(area_only, at, cfg).select(F.lit("area").alias("source"), *TREND_COLUMNS),
-    ]
-    return parts[0].unionByName(parts[1])
+    return trends.trends_by_source(scan_sources(spark, source_dir), resolve_as_of(spark, as_of), cfg)
 
 
 BACKFILL_TABLE = "trends_daily"

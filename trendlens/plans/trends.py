@@ -77,6 +77,20 @@ def trending_ngrams(sources: Sources, as_of: datetime | str, cfg: TrendConfig =
     return rows.select(*TREND_COLUMNS).orderBy(F.col("engagement_score").desc(), F.col("ngram"))
 
 
+def scores_within(rows: DataFrame, within: Sequence[str], cfg: TrendConfig) -> DataFrame:
+    """Totals and score of every n-gram from credited search rows, for each value of the columns ``within`` on its own."""
+    tokens = search_tokens(rollup_searches(rows, within), cfg.minimum_token_length, cfg.stop_words).drop("text")
+    return ngram_stats(explode_ngrams(tokens, cfg.ngrams_n), cfg, keys=[*within, "ngram"])
+
+
+def trends_by_source(sources: Sources, as_of: datetime | str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
+    """A top list of its own for each search log: ``source`` is text or area. Both come from one pass over the logs."""
+    rows = credited_search_rows(sources, Runs.single(as_of), cfg)
+    rows = rows.withColumn("source", F.when(F.col("is_image_area"), "area").otherwise("text"))
+    best = top_k(scores_within(rows, ["source"], cfg), cfg.top_k, partition=["source"])
+    return normalize_scores(best, cfg.integer_weights, partition=["source"]).select("source", *TREND_COLUMNS)
+
+
 def trends_by_hour(sources: Sources, as_of: datetime | str, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Occurrences and score of every n-gram per UTC hour of day, next to its score over the whole window.
 
@@ -84,29 +98,29 @@ def trends_by_hour(sources: Sources, as_of: datetime | str, cfg: TrendConfig = T
     """
     rows = credited_search_rows(sources, Runs.single(as_of), cfg).withColumn("hour", utc_hour("created_at"))
 
-    def scores(keys: DataFrame, by: Sequence[str]) -> DataFrame:
-        tokens = search_tokens(keys, cfg.minimum_token_length, cfg.stop_words).drop("text")
-        return ngram_stats(explode_ngrams(tokens, cfg.ngrams_n), cfg, keys=by)
-
-    hourly = scores(rollup_searches(rows, within=["hour"]), ["ngram", "hour"])
-    whole = scores(rollup_searches(rows), ["ngram"]).select("ngram", F.col("engagement_score").alias("window_score"))
+    hourly = scores_within(rows, ["hour"], cfg)
+    whole = scores_within(rows, [], cfg).select("ngram", F.col("engagement_score").alias("window_score"))
     return hourly.join(whole, "ngram").select("ngram", "hour", "num_search_query_events", "engagement_score", "window_score")
 
 
 def trend_settlement(sources: Sources, as_of: datetime | str, settle_hours: int = 24, cfg: TrendConfig = TrendConfig()) -> DataFrame:
     """Ranks and scores of a run's top k as published at ``as_of`` and with the conversions of the ``settle_hours`` after it.
 
-    Both runs take the same searches, those before ``as_of``. The scores are checkpointed, as both lists read them.
+    Both lists take the same searches, those before ``as_of``, and the same first conversions; the published one lacks those that came later.
+    The scores are checkpointed, as both lists read them.
     """
     at = to_utc(as_of)
-    until = lambda df, end: df.where(F.col("created_at") < F.lit(end).cast("timestamp"))
-    searches = {name: until(sources.log(name), at) for name in (SEARCH_HISTORY, SEARCH_AREA_HISTORY)}
-
-    def scores(end: datetime, name: str) -> DataFrame:
-        seen = sources.replace(**searches, **{log: until(sources.log(log), end) for log in (CLICK_OUT, SAVED)})
-        return ngram_stats(ngram_occurrences(seen, Runs.single(at), cfg), cfg).select("ngram", F.col("engagement_score").alias(f"{name}_score"))
-
-    both = scores(at, "published").join(scores(at + timedelta(hours=settle_hours), "settled"), "ngram").checkpoint()
+    until = lambda name, end: sources.log(name).where(F.col("created_at") < F.lit(end).cast("timestamp"))
+    seen = {name: until(name, at) for name in (SEARCH_HISTORY, SEARCH_AREA_HISTORY)}
+    seen |= {name: until(name, at + timedelta(hours=settle_hours)) for name in (CLICK_OUT, SAVED)}
+    rows = credited_search_rows(sources.replace(**seen), Runs.single(at), cfg)
+    rows = rows.withColumn("settled", F.explode(F.array(F.lit(False), F.lit(True))))
+    known = lambda first: F.col("settled") | (F.col(first) < F.lit(at).cast("timestamp"))
+    rows = rows.withColumn("clicked", F.col("clicked") & known("first_click_at")).withColumn("saved", F.col("saved") & known("first_save_at"))
+    score = lambda settled: F.max(F.when(settled, F.col("engagement_score")))
+    both = scores_within(rows, ["settled"], cfg).groupBy("ngram").agg(
+        score(~F.col("settled")).alias("published_score"), score(F.col("settled")).alias("settled_score")
+    ).checkpoint()
 
     def ranks(name: str) -> DataFrame:
         best = top_k(both, cfg.top_k, score=f"{name}_score")

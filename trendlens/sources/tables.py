@@ -106,9 +106,6 @@ class Sources:
         values.update(tables)
         return Sources(**values)
 
-    def empty_like(self, name: str) -> DataFrame:
-        return self.log(name).limit(0)
-
 
 def scan_sources(spark: SparkSession, location: Location) -> Sources:
     """Bind the five tables under ``location``."""
