@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators.analytics import session_rows, session_spans
-from trendlens.operators.journeys import carry_last, session_conversions
+from trendlens.operators.journeys import carry_last, conversion_last_searches, session_conversions
 
 from fixtures import golden_sources
 
@@ -49,3 +49,16 @@ def test_sessions_are_windowed_by_span(spark):
 def test_listings_and_sessions_are_matched_with_few_shuffles(spark, no_broadcast):
     src = golden_sources(spark)
     assert shuffles(session_conversions(session_rows(src), src)[1]) <= 30
+
+
+def test_last_search_of_several_at_one_time(spark, no_broadcast):
+    src, at = golden_sources(spark), datetime(2026, 1, 5)
+    log = "created_at timestamp, user_id string, item_id string"
+    clicks = spark.createDataFrame([(at, "u", "i"), (at, "u", "i"), (at, "u", None)], log)
+    searches = [("u|b", "u", "i", at), ("u|a", "u", "i", at), ("u|0", "u", "i", at - timedelta(seconds=1)), ("u|c", "u", "i", at + timedelta(seconds=1))]
+    clean = spark.createDataFrame(searches, "id string, user_id string, item_id string, created_at timestamp")
+    found = conversion_last_searches(clean, src.replace(click_out=clicks, saved=clicks.limit(0)))
+    # The searches are grouped nowhere but in the window that carries them.
+    assert "min(id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.item_id, r.search_at, r.search_id) for r in found.collect()} == {("i", at, "u|a"), (None, None, None)}
+    assert found.count() == 2
