@@ -1,105 +1,33 @@
-"""Search sessions kept in stream state.
+"""Search sessions kept up to date as rows stream in.
 
-Each task first joins the rows it reads into sessions, so that a busy user sends few rows on. The sessions of a user are then
-merged with those in Spark's state store. A late row may extend a session or join two, however late it is. A session is closed by a timer once the
-watermark has passed its end by more than the gap; if a late row still changes it, it is closed again with its new contents.
+A micro-batch contributes one row for each user, text and span of time as long as the gap between sessions. All of these are of one session,
+whatever arrives later, so the parts of all batches together give the sessions: a late row may extend a session or join two, however late it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-_PARTS = "user_id string, start long, until long, rows long, area_rows long, texts array<string>"
-#: Changes to the table of sessions. ``rows`` is 0 for a session that has become part of an earlier one.
-CHANGES = "user_id string, start long, until long, rows long, area_rows long, texts long, closed boolean"
-
-Session = tuple[int, int, int, int, frozenset[str]]
-
-
-def merge(sessions: list[Session], gap: int) -> list[Session]:
-    """Join sessions (start, until, rows, area rows, texts) where they overlap or lie at most ``gap`` apart."""
-    merged: list[Session] = []
-    for start, until, rows, area_rows, texts in sorted(sessions, key=lambda s: s[:2]):
-        if merged and start <= merged[-1][1] + gap:
-            first = merged.pop()
-            start, until, rows, area_rows, texts = first[0], max(first[1], until), first[2] + rows, first[3] + area_rows, first[4] | texts
-        merged.append((start, until, rows, area_rows, texts))
-    return merged
-
-
-def partial_sessions(gap: int):
-    """Sessions of the rows (user_id, at, is_image_area, text) that one task reads."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame = frame.sort_values(["user_id", "at"])
-            opens = (frame["user_id"] != frame["user_id"].shift()) | (frame["at"].diff() > gap)
-            number = opens.cumsum().rename("number")
-            found = frame.groupby(number).agg(user_id=("user_id", "first"), start=("at", "min"), until=("at", "max"), rows=("at", "size"), area_rows=("is_image_area", "sum"))
-            texts = frame.assign(number=number).dropna(subset="text").groupby("number")["text"].agg(lambda own: sorted(set(own)))
-            yield found.assign(texts=texts.reindex(found.index).map(lambda own: own if isinstance(own, list) else []))
-
-    return run
-
-
-class SessionKeeper(StatefulProcessor):
-    """The sessions of each user: state is keyed by their start."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sessions = handle.getMapState("sessions", "start long", "until long, rows long, area_rows long, texts array<string>, closed boolean")
-
-    def _changes(self, user: str, rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame([(user, *row) for row in rows], columns=["user_id", "start", "until", "rows", "area_rows", "texts", "closed"])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        known = {start: (start, until, n, areas, frozenset(texts or ())) for (start,), (until, n, areas, texts, _) in self.sessions.iterator()}
-        new = [(int(r.start), int(r.until), int(r.rows), int(r.area_rows), frozenset(r.texts)) for frame in rows for r in frame.itertuples()]
-        merged = {session[0]: session for session in merge([*known.values(), *new], self.gap)}
-        changes = []
-        for start in known.keys() - merged.keys():
-            self.sessions.removeKey((start,))
-            changes.append((start, start, 0, 0, 0, True))
-        for start, session in merged.items():
-            if known.get(start) != session:
-                _, until, n, areas, texts = session
-                self.sessions.updateValue((start,), (until, n, areas, sorted(texts), False))
-                self.handle.registerTimer((until + self.gap) // 1000 + 1)
-                changes.append((start, until, n, areas, len(texts), False))
-        yield self._changes(key[0], changes)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000 - self.gap
-        ended = [(s[0], *v) for s, v in self.sessions.iterator() if v[0] < passed and not v[4]]
-        for start, until, n, areas, texts, _ in ended:
-            self.sessions.updateValue((start,), (until, n, areas, texts, True))
-        yield self._changes(key[0], [(start, until, n, areas, len(texts or ()), True) for start, until, n, areas, texts, _ in ended])
+from trendlens.functions.time import span_number
+from trendlens.operators.analytics import session_spans, sessionize
 
-    def close(self) -> None:
-        pass
+#: What a micro-batch contributes: rows of one user and text within one span, from ``created_at`` to ``until``.
+PARTS = "user_id string, text string, created_at timestamp, until timestamp, rows long, area_rows long"
 
 
-def session_changes(rows: DataFrame, gap_minutes: int) -> DataFrame:
-    """The stream of changes to the sessions of a stream of search rows (user_id, created_at, is_image_area, text) of known users."""
-    gap = gap_minutes * 60_000_000
-    timed = rows.withWatermark("created_at", "0 seconds").select("user_id", F.unix_micros("created_at").alias("at"), "is_image_area", "text")
-    # What the tasks return no longer carries the watermark's column, so late rows aren't dropped.
-    parts = timed.mapInPandas(partial_sessions(gap), _PARTS)
-    return parts.groupBy("user_id").transformWithStateInPandas(SessionKeeper(gap), CHANGES, "Update", "EventTime")
+def session_parts(batch: DataFrame, gap_minutes: int) -> DataFrame:
+    """The contribution of search rows (user_id, created_at, is_image_area, text) of known users."""
+    return batch.groupBy("user_id", span_number("created_at", gap_minutes).alias("span"), "text").agg(
+        F.min("created_at").alias("created_at"), F.max("created_at").alias("until"), F.count(F.lit(1)).alias("rows"), F.count_if("is_image_area").alias("area_rows")
+    ).drop("span")
 
 
-def current_sessions(changes: DataFrame) -> DataFrame:
-    """The sessions as the latest change of each left them."""
-    latest = F.max_by(F.struct("until", "rows", "area_rows", "texts", "closed"), F.struct("batch_id", "closed")).alias("now")
-    kept = changes.groupBy("user_id", "start").agg(latest).where("now.rows > 0")
-    return kept.select(
-        "user_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("now.until").alias("session_end"), "now.rows", "now.area_rows", "now.texts", "now.closed"
+def current_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions of all parts. One is closed once a search came in that is later than its end by more than the gap."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    sessions = sessionize(parts, gap_minutes, session_spans(parts, gap_minutes, "until")).groupBy("user_id", "session_start").agg(
+        F.max("until").alias("session_end"), F.sum("rows").alias("rows"), F.sum("area_rows").alias("area_rows"), F.count_distinct("text").alias("texts")
     )
+    newest = parts.agg(F.max("until")).scalar()
+    return sessions.withColumn("closed", F.col("session_end") + gap < newest)
