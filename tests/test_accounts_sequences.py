@@ -13,8 +13,9 @@ from trendlens.plans import jobs
 from trendlens.plans.sql import render_sql
 
 
+@pytest.mark.parametrize("few", [4, 64])
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
-def test_no_similar_pair_is_missed(spark, threshold):
+def test_no_similar_pair_is_missed(spark, threshold, few):
     rng = random.Random(4)
     popular = [f"p{i}" for i in range(6)]
     sets = {f"u{k:03}": {*rng.choices(popular, k=rng.randint(0, 4)), *(f"i{rng.randrange(40)}" for _ in range(rng.randint(0, 5)))} for k in range(150)}
@@ -25,7 +26,7 @@ def test_no_similar_pair_is_missed(spark, threshold):
         both, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
         if both / either >= threshold:
             want.append((a, b, both, both / either))
-    got = similar_item_accounts(spark.createDataFrame(rows, "user_id string, item_id string"), 3, threshold)
+    got = similar_item_accounts(spark.createDataFrame(rows, "user_id string, item_id string"), 3, threshold, few)
     assert len(want) > 5 and sorted(map(tuple, got.collect())) == want
 
 
