@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.analytics import session_rows, session_spans
 from trendlens.operators.journeys import carry_last, conversion_last_searches, session_conversions
+from trendlens.operators.matching import drop_unmatched
 
 from fixtures import golden_sources
 
@@ -62,3 +63,21 @@ def test_last_search_of_several_at_one_time(spark, no_broadcast):
     assert "min(id" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.item_id, r.search_at, r.search_id) for r in found.collect()} == {("i", at, "u|a"), (None, None, None)}
     assert found.count() == 2
+
+
+def test_searches_of_listings_never_clicked_are_not_shuffled(spark):
+    pairs = spark.range(1000).selectExpr("concat('u', id) AS user_id", "concat('i', id % 7) AS item_id")
+    clicked = pairs.where("user_id LIKE '%0'").unionByName(pairs.limit(1).selectExpr("CAST(NULL AS string) AS user_id", "item_id"))
+    left = {r.user_id for r in drop_unmatched(pairs, clicked, ["user_id", "item_id"]).collect()}
+    assert left >= {f"u{k}" for k in range(0, 1000, 10)} and len(left) < 110
+    assert drop_unmatched(pairs, clicked.limit(0), ["user_id", "item_id"]).count() == 0
+
+
+@pytest.mark.parametrize("many", [2, 1000])
+def test_rows_asked_for_once(spark, many):
+    at = datetime(2026, 1, 5)
+    rows = [("a", at, None, 1), ("a", at, "x", None), ("a", at, "x", None), ("a", at, "y", None), ("a", at + timedelta(hours=1), "x", None)]
+    frame = spark.createDataFrame(rows, "user_id string, created_at timestamp, source string, value int")
+    order = [F.col("created_at"), F.col("source").isNotNull()]
+    got = carry_last(frame, ["user_id"], order, F.col("value"), "last", many=many, once=["source", "created_at", "user_id"]).collect()
+    assert sorted((r.source, r.created_at, r.last) for r in got) == [("x", at, 1), ("x", at + timedelta(hours=1), 1), ("y", at, 1)]
