@@ -94,3 +94,13 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_links, r.count_sum, r.groups_sha256) for r in alignment.Corpus(docs, A, B).scores().collect()) == [(1, 0, 0, ""), (2, 0, 0, "")]
     assert alignment.Corpus(docs.limit(0), A, B).scores().count() == 0
+
+
+def test_remembered_words_are_not_encoded_again():
+    with open(B, "rb") as file:
+        pieces = alignment.Pieces(file.read())
+    first = pieces.encode(b" two words  two")
+    assert pieces.encode(" two a▁b".encode()) is None and pieces.misspelt == {" a▁b".encode()}
+    pieces.model = None
+    assert pieces.encode(b" two words  two").tolist() == first.tolist()
+    assert pieces.encode(" a▁b two".encode()) is None

@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count
+from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +63,8 @@ class Pieces:
         if any(b" " in p.lstrip(b" ") for p in self.bytes):
             raise ValueError("pieces must have spaces at their start only")
         self.sizes = np.array([*map(len, self.bytes)])
-        self.known: dict[bytes, np.ndarray | None] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.misspelt: set[bytes] = set()  # words whose pieces don't spell them
         self.held = 0
 
     def encode(self, text: bytes) -> np.ndarray | None:
@@ -72,14 +73,26 @@ class Pieces:
         if new := set(words).difference(self.known):
             if self.held > REMEMBERED:
                 self.known.clear()
+                self.misspelt.clear()
                 self.held, new = 0, set(words)
-            new = list(new)
-            for word, ids in zip(new, self.model.encode([w[1:].decode() for w in new], num_threads=1)):
-                ids = ids or [self.model.piece_to_id("▁")]  # the space that the model adds to all but empty texts
-                self.known[word] = np.array(ids, np.int32) if b"".join(map(self.bytes.__getitem__, ids)) == word else None
-            self.held += sum(map(len, new))
-        found = list(map(self.known.__getitem__, words))
-        return None if any(ids is None for ids in found) else np.concatenate(found)
+            self.learn(list(new))
+        if self.misspelt and not self.misspelt.isdisjoint(words):
+            return None
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words, all at once, and remember their ids."""
+        found = self.model.encode([w[1:].decode() for w in words], num_threads=1)
+        if not all(found):
+            found = [ids or [self.model.piece_to_id("▁")] for ids in found]  # the space that the model adds to all but empty texts
+        ends = list(accumulate(map(len, found)))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
+        sizes = np.diff(np.concatenate([[0], np.cumsum(self.sizes[ids])])[[0, *ends]])
+        if b"".join(map(self.bytes.__getitem__, ids.tolist())) != b"".join(words) or not np.array_equal(sizes, [*map(len, words)]):
+            self.misspelt.update(w for w, own in zip(words, found) if b"".join(map(self.bytes.__getitem__, own)) != w)
+        data = ids.tobytes()
+        self.known.update(zip(words, (data[4 * a : 4 * b] for a, b in pairwise([0, *ends]))))
+        self.held += sum(map(len, words))
 
 
 def parts(text: bytes) -> Iterator[bytes]:
@@ -115,18 +128,23 @@ class Aligner:
         a, b = np.concatenate(a_ids).astype(np.int64), np.concatenate(b_ids).astype(np.int64)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b.sizes[b])
         # Between two neighbouring ends, of either side, lies the overlap of exactly one pair of tokens.
-        cuts = np.union1d(a_ends, b_ends)
-        of_a, of_b = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
-        a_last, b_last = b_ends[np.searchsorted(b_ends, a_ends)] == a_ends, a_ends[np.searchsorted(a_ends, b_ends)] == b_ends
-        text = np.searchsorted(ends, cuts)
+        in_a, in_b = np.zeros((2, ends[-1] + 1), bool)
+        in_a[a_ends], in_b[b_ends] = True, True
+        cuts = np.flatnonzero(in_a | in_b)
+        of_a, of_b = (np.cumsum(at) - at for at in (in_a[cuts], in_b[cuts]))
+        a_last, b_last = in_b[a_ends], in_a[b_ends]
+        n_cuts, n_groups = (np.diff(np.searchsorted(at, ends, "right"), prepend=0) for at in (cuts, a_ends[a_last]))
+        text = np.repeat(np.arange(len(texts)), n_cuts)
         n_a, n_b = np.array([*map(len, a_ids)]), np.array([*map(len, b_ids)])
-        n_groups = np.bincount(np.searchsorted(ends, a_ends[a_last]), minlength=len(texts))
-        # Group by group, the tokens of A come first.
-        turn = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
-        names = np.concatenate([2 * a + a_last, 2 * (len(self.a_sizes) + b) + b_last])[np.argsort(turn, kind="stable")]
+        # Group by group, the tokens of A come first: so many of the other side stand before each token.
+        b_before = np.concatenate([[0], np.flatnonzero(b_last) + 1])[np.cumsum(a_last) - a_last]
+        a_before = (np.flatnonzero(a_last) + 1)[np.cumsum(b_last) - b_last]
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + b_before] = 2 * a + a_last
+        names[np.arange(len(b)) + a_before] = 2 * (len(self.a_sizes) + b) + b_last
         turns = np.cumsum([0, *(n_a + n_b)]).tolist()
         groups = ["".join(map(self.names.__getitem__, names[s:e].tolist()))[:-1] for s, e in zip(turns, turns[1:])]
-        stats = np.stack([n_a, n_b, n_groups, np.bincount(text, minlength=len(texts))], 1)
+        stats = np.stack([n_a, n_b, n_groups, n_cuts], 1)
         return Links(groups, stats, text, (a[of_a] << 32) | b[of_b])
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[list[int], Links]]:
