@@ -40,3 +40,12 @@ def test_without_labels_everything_stays(spark):
     for labels in ([], [(1, 1), (2, 1)]):
         assert quality.keep_good(docs, spark.createDataFrame(labels, "doc_id long, quality int")).count() == 5
     assert quality.score(docs.limit(0), spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")).count() == 0
+
+
+def test_documents_are_judged_where_they_are_read(spark):
+    rows, labels = made_up(60, 3)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = quality.keep_good(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert 0 < kept.count() < 60

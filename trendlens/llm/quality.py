@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,7 +157,7 @@ def _features(docs: DataFrame) -> DataFrame:
     """(good, content, metadata) of each row, as packed 32-bit floats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             data, edges = _flat(batch.column("text"))
             views = content_features(data, edges), metadata_features(data, edges, batch.column("source").to_pylist(), batch.column("lang").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("good"), *(pa.array([r.tobytes() for r in v], pa.binary()) for v in views)], ["good", "content", "metadata"])
@@ -192,25 +193,40 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: in
     scores are null and every document is kept.
     """
     model = train(docs, labels, sample, rounds)
-    schema = "doc_id long, content_score double, metadata_score double, quality double, keep boolean"
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"), F.col("lang").cast("string"))
     if model is None:
         none = F.lit(None).cast("double")
         return rows.select("doc_id", none.alias("content_score"), none.alias("metadata_score"), none.alias("quality"), F.lit(True).alias("keep"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.content.weights.astype(np.float32)[PAIR_FEATURE]
-        for batch in slices(batches, "text", 2 << 20):
-            data, edges = _flat(batch.column("text"))
-            content = np.add.reduceat(weights[_pairs(data)], edges[:-1], dtype=np.float64) / np.diff(edges) + model.content.bias
-            metadata = model.metadata(metadata_features(data, edges, batch.column("source").to_pylist(), batch.column("lang").to_pylist()))
-            quality = 1 / (1 + np.exp(-np.clip(model.log_odds(np.stack([content, metadata], axis=1)), -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (content, metadata, quality, quality >= threshold))], ["doc_id", "content_score", "metadata_score", "quality", "keep"])
+        for batch, scores in _scored(batches, model):
+            quality = scores[-1]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (*scores, quality >= threshold))], ["doc_id", "content_score", "metadata_score", "quality", "keep"])
+
+    return rows.mapInArrow(run, "doc_id long, content_score double, metadata_score double, quality double, keep boolean")
+
 
-    return rows.mapInArrow(run, schema)
+def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+    """The rows some at a time, with their content score, metadata score and quality."""
+    weights = model.content.weights.astype(np.float32)[PAIR_FEATURE]
+    for batch in slices(batches, "text", 1 << 20):
+        data, edges = _flat(batch.column("text"))
+        content = np.add.reduceat(weights[_pairs(data)], edges[:-1], dtype=np.float64) / np.diff(edges) + model.content.bias
+        metadata = model.metadata(metadata_features(data, edges, batch.column("source").to_pylist(), batch.column("lang").to_pylist()))
+        yield batch, (content, metadata, 1 / (1 + np.exp(-np.clip(model.log_odds(np.stack([content, metadata], axis=1)), -500, 500))))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: int = 6000) -> DataFrame:
-    """The documents that the classifiers accept; all columns stay, and so do rows with a null doc_id."""
-    bad = score(docs, labels, threshold, sample).where(~F.col("keep")).select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, F.col("doc_id") == F.col("__bad"), "left_anti")
+    """The documents that the classifiers accept; all columns stay, and so do rows with a null doc_id.
+
+    Each row is judged where it is read, so that texts are neither shuffled nor sorted.
+    """
+    model = train(docs, labels, sample)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, (_, _, quality) in _scored(batches, model):
+            yield batch.filter(pc.or_(pa.array(quality >= threshold), batch.column("doc_id").is_null()))
+
+    return docs.mapInArrow(run, docs.schema)
