@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from trendlens.llm.line_dedup import drop_repeated_lines
+from trendlens.llm.line_dedup import drop_repeated_lines, repeated_lines
 from trendlens.llm.minimal_hash import MinimalHash
 
 
@@ -42,6 +42,19 @@ def test_missing_ids_and_empty_table(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_filter_on_the_result_cuts_texts_once(spark):
+    docs = spark.createDataFrame([(1, "the same long line"), (2, "the same long line\nand one more line")], "doc_id long, text string")
+    got = drop_repeated_lines(docs).where("n_dropped = 0 or length(text) > 3")
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "the same long line"), (2, "and one more line")]
+
+
+def test_no_python_process_is_started_for_the_routes(spark):
+    docs = spark.createDataFrame([(1, "the same long line")], "doc_id long, text string")
+    plan = repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in plan and "LogicalRDD" not in plan
+
+
 def test_a_document_with_many_lines(spark):
     text = "\n".join(f"this is line {i}" for i in range(300_000))
     docs = spark.createDataFrame([(1, text), (2, text), (3, "this is line 7\nand one more line")], "doc_id long, text string")

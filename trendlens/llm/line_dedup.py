@@ -123,7 +123,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     fair = max(1, sum(asked.values()) // shards)
     copies = [-(-asked.get(s, 0) // fair) or 1 for s in range(shards)]
     firsts = np.cumsum([0, *copies]).tolist()
-    routes = F.broadcast(spark.createDataFrame(list(zip(range(shards), firsts, copies)), "shard int, slot int, copies int"))
+    # An Arrow table needs no Python workers, which rows in a list would start and keep.
+    counted = pa.table([pa.array(x, pa.int32()) for x in (range(shards), firsts[:-1], copies)], ["shard", "slot", "copies"])
+    routes = F.broadcast(spark.createDataFrame(counted))
     answers = index.join(routes, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     answers = answers.select((F.col("slot") + F.col("copy")).alias("slot"), F.lit(0).alias("turn"), "sizes", "words", "marks", "firsts")
     questions = lines.join(routes, "shard").select(
@@ -156,6 +158,10 @@ def _without_lines(text: pa.Array, keys: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(texts, pa.binary()).cast(pa.string()), pa.array(dropped, pa.int64())], ["text", "n_dropped"])
 
 
+# Spark repeats a deterministic function below a filter on its result, which would send every text to a second Python worker.
+_without_lines = _without_lines.asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with the remaining lines in text, plus n_lines and n_dropped.
 
